@@ -43,12 +43,13 @@ def _dev_window(df: DataFrame, ts: str, window: tuple[str, str] | None) -> DataF
     return df if window is None else df.where(in_window(ts, *window))
 
 
-def stg_green_trips(raw: DataFrame, window: tuple[str, str] | None = None) -> DataFrame:
+def stg_green_trips(raw: DataFrame, window: tuple[str, str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Staged green trips: rows with a vendor, 19 renamed and cast columns.
 
     Vendor and locations are read strictly (bad text fails the job); rate code,
     trip type and payment type safely.  ``window`` optionally limits pickups to
-    a development sample ``[start, end)``.
+    a development sample ``[start, end)``; ``keep`` carries raw columns through
+    unchanged after the staged ones.
     """
     src = _dev_window(raw.where(F.col("VendorID").isNotNull()), "lpep_pickup_datetime", window)
     return src.select(
@@ -64,10 +65,11 @@ def stg_green_trips(raw: DataFrame, window: tuple[str, str] | None = None) -> Da
         whole_number("trip_type").alias("trip_type"),
         *[F.col(c).cast(MONEY).alias(c) for c in MONEY_COLUMNS],
         whole_number("payment_type").alias("payment_type"),
+        *keep,
     )
 
 
-def stg_yellow_trips(raw: DataFrame, window: tuple[str, str] | None = None) -> DataFrame:
+def stg_yellow_trips(raw: DataFrame, window: tuple[str, str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Staged yellow trips: rows with a vendor, 17 renamed and strictly cast columns."""
     src = _dev_window(raw.where(F.col("VendorID").isNotNull()), "tpep_pickup_datetime", window)
     return src.select(
@@ -82,6 +84,7 @@ def stg_yellow_trips(raw: DataFrame, window: tuple[str, str] | None = None) -> D
         F.col("trip_distance").cast(MONEY).alias("trip_distance"),
         *[F.col(c).cast(MONEY).alias(c) for c in MONEY_COLUMNS if c != "ehail_fee"],
         F.col("payment_type").cast("int").alias("payment_type"),
+        *keep,
     )
 
 
@@ -98,7 +101,7 @@ def stg_fhv_trips(raw: DataFrame) -> DataFrame:
     )
 
 
-def trips_unioned(green_staged: DataFrame, yellow_staged: DataFrame) -> DataFrame:
+def trips_unioned(green_staged: DataFrame, yellow_staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Green and yellow staged trips in one table, tagged by service (union all, by name)."""
     g = green_staged.withColumn("service_type", F.lit("Green"))
     y = yellow_staged.withColumns({
@@ -106,7 +109,8 @@ def trips_unioned(green_staged: DataFrame, yellow_staged: DataFrame) -> DataFram
         "ehail_fee": F.lit(0).cast(MONEY),
         "service_type": F.lit("Yellow"),
     })
-    return g.select(*UNIONED_COLUMNS).unionByName(y.select(*UNIONED_COLUMNS))
+    cols = UNIONED_COLUMNS + list(keep)
+    return g.select(*cols).unionByName(y.select(*cols))
 
 
 def trips_deduplicated(unioned: DataFrame, payments: DataFrame) -> DataFrame:
