@@ -60,6 +60,10 @@ class FileSystem:
             return []
         return [s.getPath().getName() for s in self._fs(path).listStatus(self._p(path))]
 
+    def set_modified(self, path: str, millis: int) -> None:
+        """Set a file's modification time (file sources order new files by it)."""
+        self._fs(path).setTimes(self._p(path), millis, -1)
+
     def write_text(self, path: str, text: str) -> None:
         out = self._fs(path).create(self._p(path), True)
         out.write(bytearray(text.encode("utf-8")))
