@@ -61,4 +61,16 @@ def struct(ddl: str) -> StructType:
 
 
 def names(ddl: str) -> list[str]:
-    return [f.name for f in struct(ddl).fields]
+    """Column names of a DDL string, without needing a session."""
+    out, depth, field = [], 0, ""
+    for ch in ddl + ",":
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        if ch == "," and depth == 0:
+            out.append(field.strip().split()[0])
+            field = ""
+        else:
+            field += ch
+    return out
