@@ -24,15 +24,18 @@ def double_text(c: Column | str) -> Column:
     """Shortest decimal text of a double, without exponent or trailing ``.0``.
 
     The double goes through an exact decimal of its shortest representation, so
-    ``10.0`` gives ``10`` and ``1e7`` gives ``10000000``.  Values too large for
+    ``10.0`` gives ``10``, ``1e7`` gives ``10000000`` and ``-0.0`` gives ``-0``.  Values too large for
     that decimal (or NaN and infinities) fall back to Spark's own text.
     """
     c = _as_col(c)
     plain = F.regexp_replace(
         F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ""
     )
-    plain = F.when(plain == "-0", F.lit("0")).otherwise(plain)
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(plain, c.cast("string")))
+    # A zero keeps its sign ('-0' for negative zero), which the decimal route would drop.
+    zero = F.regexp_replace(c.cast("string"), r"\.0$", "")
+    return (F.when(c.isNull(), F.lit(None).cast("string"))
+            .when(c == 0, zero)
+            .otherwise(F.coalesce(plain, c.cast("string"))))
 
 
 def value_text(c: Column | str, dtype: DataType | None = None) -> Column:

@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (0, "")
-        return (1, round(v, 6))
+        return (1, v)
     try:
         if pd.isna(v):
             return (0, "")
@@ -40,17 +40,21 @@ def _norm(v):
     if hasattr(v, "isoformat"):
         return (1, v.isoformat())
     if hasattr(v, "as_tuple"):
-        return (1, round(float(v), 6))
+        return (1, float(v))
     if isinstance(v, (int,)) and not isinstance(v, bool):
-        return (1, round(float(v), 6))
+        return (1, float(v))
     return (1, str(v))
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((k, round(v, 6) if isinstance(v, float) else v) for k, v in row)
+
+
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out)
+    return sorted(out, key=_sort_key)
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, rel_tol: float = 1e-9):
