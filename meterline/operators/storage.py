@@ -99,6 +99,7 @@ class PartitionedTable:
     partition_col: str
     partition_expr: object  # Column computed from the data columns
     partition_type: str = "date"
+    files_per_partition: int = 16
 
     @property
     def fs(self) -> FileSystem:
@@ -139,15 +140,23 @@ class PartitionedTable:
             cond = cond | c.isNull()
         return self.read().where(cond)
 
+    def _clustered(self, df: DataFrame) -> DataFrame:
+        """Rows hashed on (partition, spread bucket): each partition is written by at most
+        ``files_per_partition`` tasks, so the file count stays near partitions times that
+        bound however many tasks produced the rows, and a partition holding a large share
+        of the rows is still spread over that many tasks."""
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(self.files_per_partition))
+        return df.repartition(F.col(self.partition_col), spread).sortWithinPartitions(self.partition_col)
+
     def append(self, df: DataFrame) -> None:
         """Add rows as new files; existing files are not touched."""
         self.create_if_absent()
-        (self.with_partition(df).sortWithinPartitions(self.partition_col)
+        (self._clustered(self.with_partition(df))
          .write.mode("append").partitionBy(self.partition_col).parquet(self.path))
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table with ``df``."""
-        (self.with_partition(df).sortWithinPartitions(self.partition_col)
+        (self._clustered(self.with_partition(df))
          .write.mode("overwrite").partitionBy(self.partition_col).parquet(self.path))
 
     def replace_partitions(self, new_rows: DataFrame, values: list) -> None:
@@ -165,7 +174,7 @@ class PartitionedTable:
             F.coalesce(F.col(self.partition_col).cast("string"), F.lit(NULL_PARTITION)).isin(allowed),
             F.lit(True),
         ).otherwise(F.raise_error(F.lit("row outside the partitions being replaced")))
-        (staged.where(guard).sortWithinPartitions(self.partition_col)
+        (self._clustered(staged.where(guard))
          .write.mode("overwrite").partitionBy(self.partition_col).parquet(pending))
         written = set(self.fs.children(pending))
         plan = {

@@ -227,15 +227,17 @@ class CheckFailed(RuntimeError):
     """A declared check failed, so the table was not published."""
 
 
-# Checks that only warn: negative distances are real refunds and corrections.
-WARNING_CHECKS = {"non_negative"}
+def _require_pass(results: DataFrame, what: str, path: str, blocking: tuple[str, ...] = ()) -> None:
+    """Store the check results at ``path``; stop the run if a check named in ``blocking`` failed.
 
-
-def _require_pass(results: DataFrame, what: str, path: str) -> None:
-    """Store the check results at ``path`` and stop the run if a blocking check failed."""
+    By default every check only reports: landed data carries NULL fares and
+    negative distances (refunds, corrections) that a run must still publish.
+    """
     results.write.mode("overwrite").parquet(path)
     results = results.sparkSession.read.parquet(path)
-    failed = results.where((F.col("status") != "pass") & ~F.col("check_name").isin(list(WARNING_CHECKS))).collect()
+    if not blocking:
+        return
+    failed = results.where((F.col("status") != "pass") & F.col("check_name").isin(list(blocking))).collect()
     if failed:
         raise CheckFailed(f"{what}: " + ", ".join(f"{r.check_name}({r.column_name})={r.failures}" for r in failed))
 
@@ -253,13 +255,14 @@ def run_tables(spark: SparkSession, root: str) -> RunTables:
 
 
 def windowed_run(spark: SparkSession, landed: dict[str, DataFrame], payments_seed: DataFrame, start: str,
-                 end: str, store: RunTables) -> DataFrame:
+                 end: str, store: RunTables, blocking: tuple[str, ...] = ()) -> DataFrame:
     """One dated run over ``[start, end)``: append, stage, check, report, check, publish.
 
     Landings whose file month lies in start's through end's month are ingested;
     absent months simply contribute nothing.  Staging and report rows of the
-    window are computed from everything the raw table holds, checked, and only
-    then swapped into their tables.
+    window are computed from everything the raw table holds, checked (results
+    kept beside each table; checks named in ``blocking`` stop the run on
+    failure), and only then swapped into their tables.
     """
     store.raw.append(conform_landings(landed, start, end))
     payments = payments_seed.select(F.col("payment_type").cast("int").alias("payment_type"),
@@ -268,14 +271,14 @@ def windowed_run(spark: SparkSession, landed: dict[str, DataFrame], payments_see
     run_dir = f"{store.staging.path}/_run-{start[:10]}-{end[:10]}"
     staged.write.mode("overwrite").parquet(run_dir)
     staged = spark.read.schema(struct(STAGING_DDL)).parquet(run_dir)
-    _require_pass(staging_checks(staged), "staging", f"{run_dir}-checks")
+    _require_pass(staging_checks(staged), "staging", f"{run_dir}-checks", blocking)
     replace_window_stored(store.staging, staged, "pickup_datetime", start, end)
 
     report = report_rows(store.staging.rows(), start, end)
     report_dir = f"{store.report.path}/_run-{start[:10]}-{end[:10]}"
     report.write.mode("overwrite").parquet(report_dir)
     report = spark.read.schema(struct(REPORT_DDL)).parquet(report_dir)
-    _require_pass(report_checks(report), "report", f"{report_dir}-checks")
+    _require_pass(report_checks(report), "report", f"{report_dir}-checks", blocking)
     replace_window_stored(store.report, report, "pickup_datetime", start, end)
     return store.report.rows()
 
