@@ -2,6 +2,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from pyspark.sql import functions as F
 
 from meterline import tables
@@ -12,7 +15,7 @@ from meterline.streaming import ingest
 
 
 def _sorted(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: [(v is None, str(v)) for v in t])
 
 
 def test_bulk_load_equals_landing_by_landing(spark, sf0001):
@@ -29,10 +32,10 @@ def _land(spark, raw, folder):
     os.makedirs(folder, exist_ok=True)
     landings = raw.select("landed_at", "source_file").distinct().orderBy("landed_at", "source_file").collect()
     for i, landing in enumerate(landings):
-        rows = raw.where((F.col("landed_at") == F.lit(landing.landed_at))
-                         & (F.col("source_file") == landing.source_file)).toPandas()
+        rows = raw.where((F.col("landed_at") == F.lit(landing.landed_at).cast("timestamp_ntz"))
+                         & (F.col("source_file") == landing.source_file)).toArrow()
         path = os.path.join(folder, f"{i:04d}.parquet")
-        spark.createDataFrame(rows, raw.schema).toPandas().to_parquet(path)
+        pq.write_table(rows, path)
         os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
     return len(landings)
 
@@ -77,8 +80,9 @@ def test_typed_csv_fails_on_malformed_field(spark):
 
 def test_monthly_parquet_with_type_drift_and_gaps(spark):
     root = tempfile.mkdtemp(prefix="drift-", dir="/tmp")
-    spark.createDataFrame([(1,)], "passenger_count bigint").write.parquet(f"{root}/yellow_tripdata_2019-01.parquet")
-    spark.createDataFrame([(2.5,)], "passenger_count double").write.parquet(f"{root}/yellow_tripdata_2019-03.parquet")
+    pq.write_table(pa.table({"passenger_count": pa.array([1], pa.int64())}), f"{root}/yellow_tripdata_2019-01.parquet")
+    pq.write_table(pa.table({"passenger_count": pa.array([2.5], pa.float64())}),
+                   f"{root}/yellow_tripdata_2019-03.parquet")
     read = scan_monthly_parquet(spark, root, "yellow", dt.date(2019, 1, 1), dt.date(2019, 4, 1),
                                 "passenger_count double")
     assert _sorted(read.rows) == [(1.0, "yellow_tripdata_2019-01.csv"), (2.5, "yellow_tripdata_2019-03.csv")]

@@ -19,7 +19,7 @@ def _table(spark, ddl="k string, ts timestamp_ntz, v int"):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: [(v is None, str(v)) for v in t])
 
 
 def test_keep_first_prefers_earliest_dropoff_and_nulls_last(spark):
