@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline import tables
-from meterline.functions.codes import whole_number
 from meterline.functions.keys import surrogate_key
 from meterline.functions.sql_macros import register_trip_macros
 from meterline.operators import quality as qc
@@ -317,7 +316,3 @@ def sql_macro_functions(spark: SparkSession, folder: str) -> DataFrame:
         GROUP BY vendor_id
     """)
 
-
-def location_id(text_col: str):
-    """A zone id read from raw location text (trimmed whole number), else NULL."""
-    return whole_number(text_col)

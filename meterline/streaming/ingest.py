@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from meterline.operators import merges
 from meterline.operators.storage import months_overlapping
@@ -102,6 +101,3 @@ def stream_report_refresh(spark: SparkSession, landing_folders: dict[str, str],
     _run(conformed.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint))
     return store.report.rows()
 
-
-def empty_like(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
