@@ -32,18 +32,24 @@ def whole_number(c: Column | str, strict: bool = False, dtype: str = "int") -> C
     ``strict=False`` turns any other text into NULL (a safe cast); ``strict=True``
     raises an error naming the bad value.  NULL stays NULL.  Numeric input is
     read through its text form, so ints and whole doubles pass unchanged.
+
+    Plain integer text takes a direct cast; only text that fails it (such as
+    ``'2.0'``) goes through the pattern, which keeps the common case cheap.
     """
     c = _as_col(c)
     text = F.trim(c.cast("string"))
     digits = F.regexp_extract(text, _INTEGER_PART, 1)
     is_whole = text.rlike(WHOLE_NUMBER_PATTERN)
+    direct = text.try_cast("bigint").try_cast(dtype) if dtype != "double" else text.try_cast("bigint").cast("double")
     if strict:
-        return (
+        slow = (
             F.when(c.isNull(), F.lit(None).cast(dtype))
             .when(is_whole, digits.cast(dtype))
             .otherwise(F.raise_error(F.concat(F.lit("not a whole number: '"), text, F.lit("'"))).cast(dtype))
         )
-    return F.when(is_whole, digits.try_cast(dtype))
+    else:
+        slow = F.when(is_whole, digits.try_cast(dtype))
+    return F.coalesce(direct, slow)
 
 
 def safe_cast(c: Column | str, dtype: str) -> Column:

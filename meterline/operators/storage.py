@@ -99,7 +99,6 @@ class PartitionedTable:
     partition_col: str
     partition_expr: object  # Column computed from the data columns
     partition_type: str = "date"
-    files_per_partition: int = 16
 
     @property
     def fs(self) -> FileSystem:
@@ -141,12 +140,14 @@ class PartitionedTable:
         return self.read().where(cond)
 
     def _clustered(self, df: DataFrame) -> DataFrame:
-        """Rows hashed on (partition, spread bucket): each partition is written by at most
-        ``files_per_partition`` tasks, so the file count stays near partitions times that
-        bound however many tasks produced the rows, and a partition holding a large share
-        of the rows is still spread over that many tasks."""
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(self.files_per_partition))
-        return df.repartition(F.col(self.partition_col), spread).sortWithinPartitions(self.partition_col)
+        """Rows rebalanced on the partition column before writing.
+
+        With adaptive execution the rebalance splits a partition that holds a
+        large share of the rows into several tasks and merges small ones, so
+        files stay near the advisory size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``)
+        at any scale instead of one file per partition per producing task.
+        """
+        return df.hint("rebalance", self.partition_col).sortWithinPartitions(self.partition_col)
 
     def append(self, df: DataFrame) -> None:
         """Add rows as new files; existing files are not touched."""

@@ -41,17 +41,15 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def write_partitioned_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols: list[str],
-                                spread_col: str | None = None) -> None:
-    """Write ``df`` partitioned by ``partition_col``, rows sorted by ``cluster_cols`` inside each partition.
-
-    The rows are first range-partitioned on (partition, cluster, ``spread_col``):
-    each task writes a contiguous stretch of partitions, so the number of files
-    stays near the number of tasks plus partitions, and a partition that holds a
-    large share of the rows is split over several tasks by the spreading column.
+def write_partitioned_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols: list[str]) -> None:
+    """Write ``df`` partitioned by ``partition_col``, rows sorted by ``cluster_cols`` inside each file.
+
+    The rows are rebalanced on the partition column first: adaptive execution
+    gives each partition tasks of about the advisory size, splitting a
+    partition that holds a large share of the rows and merging small ones, so
+    file counts and sizes stay even without a sampling pass.
     """
-    keys = [partition_col, *cluster_cols] + ([spread_col] if spread_col else [])
-    (df.repartitionByRange(*keys)
+    (df.hint("rebalance", partition_col)
      .sortWithinPartitions(partition_col, *cluster_cols)
      .write.mode("overwrite").partitionBy(partition_col).parquet(path))
 

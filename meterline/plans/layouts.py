@@ -40,8 +40,7 @@ def build_layouts(spark: SparkSession, folder: str, root: str) -> YellowLayouts:
     write_replace(external, f"{root}/yellow_trips_managed")
     managed = spark.read.parquet(f"{root}/yellow_trips_managed")
     dated = external.withColumn("dropoff_date", F.to_date("tpep_dropoff_datetime"))
-    write_partitioned_clustered(dated, f"{root}/yellow_trips_partitioned", "dropoff_date", ["VendorID"],
-                                spread_col="tpep_pickup_datetime")
+    write_partitioned_clustered(dated, f"{root}/yellow_trips_partitioned", "dropoff_date", ["VendorID"])
     partitioned = spark.read.parquet(f"{root}/yellow_trips_partitioned").select(*dated.columns)
     return YellowLayouts(external, managed, partitioned, f"{root}/yellow_trips_partitioned")
 

@@ -82,3 +82,7 @@ SELECT e.service, e.month_start, e.file_name,
        CAST(coalesce(s.landings, 0) AS BIGINT) AS landings, s.last_landed_at
 FROM expected e LEFT JOIN seen s ON e.service = s.service AND e.file_name = s.source_file
 """
+
+PENDING_MONTHLY_FILES_SQL = f"""
+SELECT service, month_start, file_name FROM ({LOAD_AUDIT_STATUS_SQL}) WHERE status = 'missing'
+"""

@@ -15,7 +15,8 @@ def _money(cols: list[str]) -> str:
     return ", ".join(f"CAST({c} AS DECIMAL(18,3)) AS {c}" for c in cols)
 
 
-STG_GREEN_TRIPS_SQL = f"""
+def stg_green_sql(source: str = "green_trips") -> str:
+    return f"""
 SELECT {_whole('VendorID')} AS vendor_id, {_whole('RatecodeID')} AS rate_code_id,
        {_whole('PULocationID')} AS pickup_location_id, {_whole('DOLocationID')} AS dropoff_location_id,
        lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
@@ -24,10 +25,14 @@ SELECT {_whole('VendorID')} AS vendor_id, {_whole('RatecodeID')} AS rate_code_id
        {_money(['fare_amount', 'extra', 'mta_tax', 'tip_amount', 'tolls_amount', 'ehail_fee',
                 'improvement_surcharge', 'total_amount'])},
        CAST(payment_type AS INTEGER) AS payment_type
-FROM green_trips WHERE VendorID IS NOT NULL
+FROM {source} WHERE VendorID IS NOT NULL
 """
 
-STG_YELLOW_TRIPS_SQL = f"""
+
+STG_GREEN_TRIPS_SQL = stg_green_sql()
+
+def stg_yellow_sql(source: str = "yellow_trips") -> str:
+    return f"""
 SELECT {_whole('VendorID')} AS vendor_id, {_whole('RatecodeID')} AS rate_code_id,
        {_whole('PULocationID')} AS pickup_location_id, {_whole('DOLocationID')} AS dropoff_location_id,
        tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
@@ -36,24 +41,32 @@ SELECT {_whole('VendorID')} AS vendor_id, {_whole('RatecodeID')} AS rate_code_id
        {_money(['fare_amount', 'extra', 'mta_tax', 'tip_amount', 'tolls_amount',
                 'improvement_surcharge', 'total_amount'])},
        CAST(payment_type AS INTEGER) AS payment_type
-FROM yellow_trips WHERE VendorID IS NOT NULL
+FROM {source} WHERE VendorID IS NOT NULL
 """
 
+
+STG_YELLOW_TRIPS_SQL = stg_yellow_sql()
+
 _UNION_COLS = ("vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime, "
                "dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance, trip_type, fare_amount, "
                "extra, mta_tax, tip_amount, tolls_amount, ehail_fee, improvement_surcharge, total_amount, "
                "payment_type, service_type")
 
-TRIPS_UNIONED_SQL = f"""
-SELECT {_UNION_COLS} FROM (SELECT *, 'Green' AS service_type FROM ({STG_GREEN_TRIPS_SQL}))
+def unioned_sql(green: str = "green_trips", yellow: str = "yellow_trips") -> str:
+    return f"""
+SELECT {_UNION_COLS} FROM (SELECT *, 'Green' AS service_type FROM ({stg_green_sql(green)}))
 UNION ALL
 SELECT {_UNION_COLS} FROM (SELECT *, CAST(1 AS INTEGER) AS trip_type, CAST(0 AS DECIMAL(18,3)) AS ehail_fee,
-                                  'Yellow' AS service_type FROM ({STG_YELLOW_TRIPS_SQL}))
+                                  'Yellow' AS service_type FROM ({stg_yellow_sql(yellow)}))
 """
 
+
+TRIPS_UNIONED_SQL = unioned_sql()
+
 _NULLKEY = "'_dbt_utils_surrogate_key_null_'"
 
-TRIPS_DEDUPLICATED_SQL = f"""
+def deduplicated_sql(green: str = "green_trips", yellow: str = "yellow_trips") -> str:
+    return f"""
 WITH keyed AS (
   SELECT md5(concat_ws('-', coalesce(CAST(vendor_id AS VARCHAR), {_NULLKEY}),
                              coalesce(CAST(pickup_datetime AS VARCHAR), {_NULLKEY}),
@@ -63,7 +76,7 @@ WITH keyed AS (
          dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance, trip_type, fare_amount, extra,
          mta_tax, tip_amount, tolls_amount, ehail_fee, improvement_surcharge, total_amount,
          coalesce(payment_type, 0) AS payment_type
-  FROM ({TRIPS_UNIONED_SQL})
+  FROM ({unioned_sql(green, yellow)})
 ), ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY vendor_id, pickup_datetime, pickup_location_id, service_type
@@ -83,7 +96,11 @@ FROM ranked r LEFT JOIN payment_types p ON r.payment_type = p.payment_type
 WHERE r.rn = 1
 """
 
-FCT_TRIPS_SQL = f"""
+
+TRIPS_DEDUPLICATED_SQL = deduplicated_sql()
+
+def fact_sql(green: str = "green_trips", yellow: str = "yellow_trips") -> str:
+    return f"""
 SELECT t.trip_id, t.vendor_id, t.service_type, t.rate_code_id, t.pickup_location_id,
        pz.borough AS pickup_borough, pz.zone AS pickup_zone, t.dropoff_location_id,
        dz.borough AS dropoff_borough, dz.zone AS dropoff_zone, t.pickup_datetime, t.dropoff_datetime,
@@ -92,11 +109,14 @@ SELECT t.trip_id, t.vendor_id, t.service_type, t.rate_code_id, t.pickup_location
          AS trip_duration_minutes,
        t.fare_amount, t.extra, t.mta_tax, t.tip_amount, t.tolls_amount, t.ehail_fee, t.improvement_surcharge,
        t.total_amount, t.payment_type, t.payment_type_description
-FROM ({TRIPS_DEDUPLICATED_SQL}) t
+FROM ({deduplicated_sql(green, yellow)}) t
 LEFT JOIN taxi_zones pz ON t.pickup_location_id = pz.locationid
 LEFT JOIN taxi_zones dz ON t.dropoff_location_id = dz.locationid
 """
 
+
+FCT_TRIPS_SQL = fact_sql()
+
 DIM_ZONES_SQL = "SELECT locationid AS location_id, borough, zone, service_zone FROM taxi_zones"
 
 DIM_VENDORS_SQL = f"""

@@ -21,7 +21,7 @@ from meterline.operators.dedup import top_k
 from meterline.operators.storage import PartitionedTable
 from meterline.plans import star_schema as ss
 from meterline.schemas import FACT_TRIPS, struct
-from meterline.workspace import new_run_dir
+from meterline.workspace import materialize, new_run_dir
 
 SERVICES = ["Green", "Yellow"]
 
@@ -231,13 +231,13 @@ def fhv_record_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_schema_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
-    fact = fact_trips(spark, folder)
+    fact = materialize(spark, fact_trips(spark, folder))
     zones_dim = ss.dim_zones(tables.zones(spark, folder))
     return star_schema_tests(zones_dim, ss.dim_vendors(fact), fact)
 
 
 def revenue_mart_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue_mart_tests(zone_revenue_mart(spark, folder))
+    return revenue_mart_tests(materialize(spark, zone_revenue_mart(spark, folder)))
 
 
 def lookup_seed_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +260,7 @@ def fct_trips_contract_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_zone_references(spark: SparkSession, folder: str) -> DataFrame:
     """Fact trips whose pickup or dropoff id has no zone, one row per (trip, role)."""
-    fact = fact_trips(spark, folder)
+    fact = materialize(spark, fact_trips(spark, folder))
     zones_dim = ss.dim_zones(tables.zones(spark, folder))
     parts = []
     for role in ["pickup", "dropoff"]:

@@ -23,7 +23,7 @@ from meterline.operators.joins import left_lookup
 from meterline.operators.loads import replace_window_stored
 from meterline.operators.storage import PartitionedTable
 from meterline.schemas import RAW_CONFORMED, names, struct
-from meterline.workspace import new_run_dir
+from meterline.workspace import materialize, new_run_dir
 
 RAW_COLUMNS = names(RAW_CONFORMED)
 
@@ -332,11 +332,11 @@ def windowed_trip_report_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_trips_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
-    return staging_checks(staged_window(spark, folder))
+    return staging_checks(materialize(spark, staged_window(spark, folder)))
 
 
 def trips_report_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
-    return report_checks(report_rows(staged_window(spark, folder), "2020-03-01", "2020-07-01"))
+    return report_checks(materialize(spark, report_rows(staged_window(spark, folder), "2020-03-01", "2020-07-01")))
 
 
 def duplicate_staging_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,3 +74,8 @@ def pending_files(audited: DataFrame) -> DataFrame:
 
 def load_audit_status(spark: SparkSession, folder: str) -> DataFrame:
     return audit(spark, landed_tables(spark, folder), "2019-01-01", "2020-12-01")
+
+
+def pending_monthly_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected 2019-2020 monthly files of the three services that have not landed yet."""
+    return pending_files(load_audit_status(spark, folder))

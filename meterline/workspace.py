@@ -36,3 +36,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's tables, below the shared root."""
     return f"{shared_root(spark).rstrip('/')}/meterline-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(spark: SparkSession, df):
+    """``df`` computed once and stored in the shared checkpoint folder, lineage cut.
+
+    Used before a DataFrame is scanned several times (e.g. by a suite of
+    checks), so later scans read stored files instead of recomputing it.
+    """
+    shared_root(spark)
+    return df.checkpoint(eager=True)
