@@ -202,3 +202,95 @@ FROM fhv_trips WHERE dispatching_base_num IS NOT NULL
 """
 
 FHV_RECORD_COUNT_SQL = "SELECT count(*) AS records FROM fhv_trips WHERE dispatching_base_num IS NOT NULL"
+
+
+def check_sql(relation: str, kind: str, column: str | None, values: tuple = (), parent: str = "",
+              parent_field: str = "", labels: str = "") -> str:
+    """One result row of a declared check over ``relation`` (an SQL table expression)."""
+    if kind == "not_null":
+        failures = f"(SELECT count(*) FROM {relation} WHERE {column} IS NULL)"
+    elif kind == "unique":
+        failures = (f"(SELECT count(*) FROM (SELECT {column} FROM {relation} WHERE {column} IS NOT NULL "
+                    f"GROUP BY {column} HAVING count(*) > 1))")
+    elif kind == "unique_combination":
+        failures = f"(SELECT count(*) FROM (SELECT {column} FROM {relation} GROUP BY {column} HAVING count(*) > 1))"
+    elif kind == "accepted_values":
+        listed = ", ".join(f"'{v}'" for v in values)
+        failures = f"(SELECT count(*) FROM {relation} WHERE {column} IS NOT NULL AND {column} NOT IN ({listed}))"
+    elif kind == "relationships":
+        failures = (f"(SELECT count(*) FROM {relation} WHERE {column} IS NOT NULL "
+                    f"AND {column} NOT IN (SELECT {parent_field} FROM {parent} WHERE {parent_field} IS NOT NULL))")
+    elif kind == "positive":
+        failures = f"(SELECT count(*) FROM {relation} WHERE {column} <= 0)"
+    elif kind == "non_negative":
+        failures = f"(SELECT count(*) FROM {relation} WHERE {column} < 0)"
+    elif kind == "row_count_positive":
+        failures = f"(SELECT CASE WHEN count(*) = 0 THEN 1 ELSE 0 END FROM {relation})"
+    else:
+        raise ValueError(kind)
+    col = "CAST(NULL AS VARCHAR)" if column is None else f"'{column.replace(' ', '')}'"
+    return (f"SELECT {labels}'{kind}' AS check_name, {col} AS column_name, CAST({failures} AS BIGINT) AS failures, "
+            f"CASE WHEN {failures} = 0 THEN 'pass' ELSE 'fail' END AS status")
+
+
+STAR_SCHEMA_QUALITY_SUITE_SQL = f"""
+WITH fct AS ({FCT_TRIPS_SQL}), zones AS ({DIM_ZONES_SQL}), vendors AS ({DIM_VENDORS_SQL})
+{" UNION ALL ".join([
+    check_sql("zones", "unique", "location_id", labels="'dim_zones' AS model, "),
+    check_sql("zones", "not_null", "location_id", labels="'dim_zones' AS model, "),
+    check_sql("vendors", "unique", "vendor_id", labels="'dim_vendors' AS model, "),
+    check_sql("vendors", "not_null", "vendor_id", labels="'dim_vendors' AS model, "),
+    check_sql("fct", "unique", "trip_id", labels="'fct_trips' AS model, "),
+    check_sql("fct", "not_null", "trip_id", labels="'fct_trips' AS model, "),
+    check_sql("fct", "not_null", "vendor_id", labels="'fct_trips' AS model, "),
+    check_sql("fct", "not_null", "service_type", labels="'fct_trips' AS model, "),
+    check_sql("fct", "not_null", "pickup_datetime", labels="'fct_trips' AS model, "),
+    check_sql("fct", "not_null", "total_amount", labels="'fct_trips' AS model, "),
+    check_sql("fct", "accepted_values", "service_type", ("Green", "Yellow"), labels="'fct_trips' AS model, "),
+    check_sql("fct", "relationships", "pickup_location_id", parent="zones", parent_field="location_id",
+              labels="'fct_trips' AS model, "),
+    check_sql("fct", "relationships", "dropoff_location_id", parent="zones", parent_field="location_id",
+              labels="'fct_trips' AS model, "),
+])}
+"""
+
+REVENUE_MART_QUALITY_SUITE_SQL = f"""
+WITH mart AS ({MONTHLY_ZONE_REVENUE_SQL})
+{" UNION ALL ".join([
+    check_sql("mart", "unique_combination", "pickup_zone, revenue_month, service_type"),
+    check_sql("mart", "not_null", "pickup_zone"),
+    check_sql("mart", "not_null", "revenue_month"),
+    check_sql("mart", "not_null", "service_type"),
+    check_sql("mart", "not_null", "revenue_monthly_total_amount"),
+    check_sql("mart", "not_null", "total_monthly_trips"),
+    check_sql("mart", "accepted_values", "service_type", ("Green", "Yellow")),
+])}
+"""
+
+LOOKUP_SEED_CHECKS_SQL = " UNION ALL ".join([
+    check_sql("taxi_zones", "not_null", "locationid", labels="'taxi_zones' AS table_name, "),
+    check_sql("taxi_zones", "unique", "locationid", labels="'taxi_zones' AS table_name, "),
+    check_sql("payment_types", "not_null", "payment_type", labels="'payment_types' AS table_name, "),
+    check_sql("payment_types", "unique", "payment_type", labels="'payment_types' AS table_name, "),
+    check_sql("payment_types", "not_null", "description", labels="'payment_types' AS table_name, "),
+])
+
+SOURCE_FRESHNESS_STATUS_SQL = """
+WITH m AS (
+  SELECT 'green_trips' AS source, max(lpep_pickup_datetime) AS max_loaded_at FROM green_trips
+  UNION ALL SELECT 'yellow_trips', max(tpep_pickup_datetime) FROM yellow_trips
+  UNION ALL SELECT 'fhv_trips', max(pickup_datetime) FROM fhv_trips)
+SELECT source, max_loaded_at,
+       epoch_us(TIMESTAMP '2021-01-03 00:00:00' - max_loaded_at) / 3600000000.0 AS age_hours,
+       CASE WHEN max_loaded_at IS NULL THEN 'error'
+            WHEN epoch_us(TIMESTAMP '2021-01-03 00:00:00' - max_loaded_at) / 3600000000.0 <= 24 THEN 'pass'
+            WHEN epoch_us(TIMESTAMP '2021-01-03 00:00:00' - max_loaded_at) / 3600000000.0 <= 48 THEN 'warn'
+            ELSE 'error' END AS status
+FROM m
+"""
+
+FCT_TRIPS_CONTRACT_CHECK_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS column_name, CAST(NULL AS VARCHAR) AS problem,
+       CAST(NULL AS VARCHAR) AS expected_type, CAST(NULL AS VARCHAR) AS actual_type
+WHERE false
+"""

@@ -103,3 +103,23 @@ SELECT pickup_datetime, dropoff_datetime, pu_location_id, do_location_id, fare_a
        extracted_at
 FROM ({STAGING_TRIPS_WINDOW_SQL}) WHERE trip_distance < 0
 """
+
+
+def _suite(relation_sql: str, checks: list[tuple]) -> str:
+    from meterline.plans.star_schema_sql import check_sql
+
+    parts = [check_sql("r", kind, column, *rest) for kind, column, *rest in checks]
+    return f"WITH r AS ({relation_sql}) " + " UNION ALL ".join(parts)
+
+
+STAGING_TRIPS_QUALITY_SUITE_SQL = _suite(STAGING_TRIPS_WINDOW_SQL, [
+    ("not_null", "pickup_datetime"), ("not_null", "dropoff_datetime"), ("not_null", "pu_location_id"),
+    ("not_null", "do_location_id"), ("not_null", "fare_amount"), ("not_null", "taxi_type"),
+    ("accepted_values", "taxi_type", ("yellow", "green")), ("non_negative", "trip_distance"),
+    ("row_count_positive", None),
+])
+
+TRIPS_REPORT_QUALITY_SUITE_SQL = _suite(TRIPS_REPORT_SQL, [
+    ("not_null", "pickup_datetime"), ("not_null", "taxi_type"), ("positive", "trip_count"),
+    ("row_count_positive", None),
+])
