@@ -21,7 +21,7 @@ from meterline.operators import quality as qc
 from meterline.operators.dedup import keep_latest
 from meterline.operators.joins import left_lookup
 from meterline.operators.loads import replace_window_stored
-from meterline.operators.storage import PartitionedTable
+from meterline.operators.storage import PartitionedTable, months_overlapping
 from meterline.schemas import RAW_CONFORMED, names, struct
 from meterline.workspace import materialize, new_run_dir
 
@@ -267,14 +267,17 @@ def windowed_run(spark: SparkSession, landed: dict[str, DataFrame], payments_see
     store.raw.append(conform_landings(landed, start, end))
     payments = payments_seed.select(F.col("payment_type").cast("int").alias("payment_type"),
                                     F.col("description").cast("string"))
-    staged = staging_rows(store.raw.rows(), payments, start, end)
+    months = months_overlapping(start, end)
+    raw_rows = store.raw.read_partitions(months).select(*store.raw.schema.fieldNames())
+    staged = staging_rows(raw_rows, payments, start, end)
     run_dir = f"{store.staging.path}/_run-{start[:10]}-{end[:10]}"
     staged.write.mode("overwrite").parquet(run_dir)
     staged = spark.read.schema(struct(STAGING_DDL)).parquet(run_dir)
     _require_pass(staging_checks(staged), "staging", f"{run_dir}-checks", blocking)
     replace_window_stored(store.staging, staged, "pickup_datetime", start, end)
 
-    report = report_rows(store.staging.rows(), start, end)
+    staged_rows = store.staging.read_partitions(months).select(*store.staging.schema.fieldNames())
+    report = report_rows(staged_rows, start, end)
     report_dir = f"{store.report.path}/_run-{start[:10]}-{end[:10]}"
     report.write.mode("overwrite").parquet(report_dir)
     report = spark.read.schema(struct(REPORT_DDL)).parquet(report_dir)
