@@ -121,12 +121,13 @@ def trips_deduplicated(unioned: DataFrame, payments: DataFrame) -> DataFrame:
     the payment lookup, else 'Unknown'.
     """
     keyed = unioned.select(
-        surrogate_key(unioned, TRIP_KEY).alias("trip_id"),
         *[c for c in DEDUP_COLUMNS[1:-2]],
         F.coalesce(F.col("payment_type"), F.lit(0)).alias("payment_type"),
     )
     tie_breakers = [c for c in DEDUP_COLUMNS[:-1] if c not in TRIP_KEY + ["trip_id", "dropoff_datetime"]]
     one = keep_first(keyed, TRIP_KEY, "dropoff_datetime", tie_breakers)
+    # The id is hashed after the shuffle: only surviving rows pay for it, and it is never shuffled.
+    one = one.withColumn("trip_id", surrogate_key(one, TRIP_KEY))
     named = left_lookup(one, payments, F.col("payment_type"), "payment_type",
                         {"description": "payment_type_description"})
     return named.select(

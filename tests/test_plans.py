@@ -36,3 +36,19 @@ def test_partitioned_layout_prunes_by_date(spark, sf0001, tmp_path):
     plain = layouts.vendors_in_date_range(spark, sf0001)
     assert sorted(map(tuple, query.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     assert built.managed.count() == built.external.count() == built.partitioned.count()
+
+
+def test_staging_dedup_uses_a_partial_group_limit(spark, sf0001):
+    from meterline.plans import windowed_run as wr
+
+    plan = _plan(wr.staged_window(spark, sf0001))
+    assert "WindowGroupLimit" in plan
+    assert "EvalPython" not in plan
+
+
+def test_trip_id_is_not_shuffled(spark, sf0001):
+    unioned = ss.trips_unioned(ss.stg_green_trips(tables.green(spark, sf0001)),
+                               ss.stg_yellow_trips(tables.yellow(spark, sf0001)))
+    plan = ss.trips_deduplicated(unioned, tables.payments(spark, sf0001))._jdf.queryExecution().executedPlan()
+    exchanges = [line for line in plan.toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and all("md5" not in line for line in exchanges)
