@@ -65,3 +65,8 @@ def file_month(source_file: Column | str) -> Column:
 def file_name(service: str, month_label: Column, ext: str) -> Column:
     """``<service>_tripdata_<yyyy-MM><ext>``."""
     return F.concat(F.lit(f"{service}_tripdata_"), month_label, F.lit(ext))
+
+
+def ntz_literal(value) -> Column:
+    """A time-zone-free timestamp literal from a Python datetime, independent of any zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -112,16 +112,28 @@ def run_suite(df: DataFrame, checks: list[Check], labels: dict[str, str] | None
     """One row per check: ``*labels, check_name, column_name, failures, status``.
 
     ``labels`` adds constant columns in front (e.g. the model or table name).
+    Row-level checks and relationship checks share one aggregate pass: each
+    relationship joins the parent's keys (size-checked broadcast) as a match
+    flag.  Uniqueness checks add one grouped aggregate each.
     """
     labels = labels or {}
+    flagged = df
+    row_exprs = {}
+    for i, c in enumerate(checks):
+        if c.kind in _ROW_KINDS:
+            row_exprs[i] = _row_failures(c)
+        elif c.kind == "relationships":
+            keys = bounded_broadcast(c.parent.select(F.col(c.parent_field).alias(f"__parent_{i}"))
+                                     .where(F.col(f"__parent_{i}").isNotNull()).distinct())
+            flagged = flagged.join(keys, flagged[c.column] == keys[f"__parent_{i}"], "left")
+            row_exprs[i] = F.count_if(F.col(c.column).isNotNull() & F.col(f"__parent_{i}").isNull())
     parts: list[DataFrame] = []
-    row_checks = [(i, c) for i, c in enumerate(checks) if c.kind in _ROW_KINDS]
-    if row_checks:
-        counts = df.agg(*[_row_failures(c).alias(f"f{i}") for i, c in row_checks])
-        stack_args = ", ".join(f"{i}, f{i}" for i, _ in row_checks)
-        parts.append(counts.selectExpr(f"stack({len(row_checks)}, {stack_args}) AS (__order, failures)"))
+    if row_exprs:
+        counts = flagged.agg(*[e.alias(f"f{i}") for i, e in row_exprs.items()])
+        stack_args = ", ".join(f"{i}, f{i}" for i in row_exprs)
+        parts.append(counts.selectExpr(f"stack({len(row_exprs)}, {stack_args}) AS (__order, failures)"))
     for i, c in enumerate(checks):
-        if c.kind not in _ROW_KINDS:
+        if i not in row_exprs:
             parts.append(_set_failures(df, c).select(F.lit(i).alias("__order"), "failures"))
     result = parts[0]
     for p in parts[1:]:

@@ -5,6 +5,9 @@ They run on any SQL engine that has ``regexp_full_match``, ``md5`` and
 and state the expected rows independently of the Spark code.
 """
 
+from meterline.functions.keys import SURROGATE_NULL
+
+
 # Trimmed whole-number text to INTEGER, else NULL.
 def _whole(col: str) -> str:
     return (f"CASE WHEN regexp_full_match(trim({col}), '[+-]?[0-9]+(\\.0*)?') "
@@ -63,7 +66,7 @@ SELECT {_UNION_COLS} FROM (SELECT *, CAST(1 AS INTEGER) AS trip_type, CAST(0 AS
 
 TRIPS_UNIONED_SQL = unioned_sql()
 
-_NULLKEY = "'_dbt_utils_surrogate_key_null_'"
+_NULLKEY = f"'{SURROGATE_NULL}'"
 
 def deduplicated_sql(green: str = "green_trips", yellow: str = "yellow_trips") -> str:
     return f"""

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from meterline import tables
+from meterline.functions.timeparts import ntz_literal
 from meterline.plans import monthly_loads as ml
 from meterline.plans import windowed_run as wr
 from meterline.sources.files import scan_csv_typed, scan_monthly_parquet
@@ -32,7 +33,7 @@ def _land(spark, raw, folder):
     os.makedirs(folder, exist_ok=True)
     landings = raw.select("landed_at", "source_file").distinct().orderBy("landed_at", "source_file").collect()
     for i, landing in enumerate(landings):
-        rows = raw.where((F.col("landed_at") == F.lit(landing.landed_at).cast("timestamp_ntz"))
+        rows = raw.where((F.col("landed_at") == ntz_literal(landing.landed_at))
                          & (F.col("source_file") == landing.source_file)).toArrow()
         path = os.path.join(folder, f"{i:04d}.parquet")
         pq.write_table(rows, path)
