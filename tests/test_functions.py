@@ -66,3 +66,11 @@ def test_file_name_parts(spark):
     rows = df.select(file_service("f"), file_month("f")).collect()
     assert rows[0][0] == "fhv" and rows[0][1] == dt.date(2019, 3, 1)
     assert rows[1][1] is None
+
+
+def test_month_manifest_includes_the_end_month(spark):
+    from meterline.sources.files import month_manifest
+
+    rows = month_manifest(spark, ["yellow"], "2022-01-15", "2022-03-01", {"yellow": ".csv"}).collect()
+    assert [r.file_name for r in rows] == ["yellow_tripdata_2022-01.csv", "yellow_tripdata_2022-02.csv",
+                                           "yellow_tripdata_2022-03.csv"]
