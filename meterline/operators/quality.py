@@ -51,6 +51,17 @@ def non_negative_violations(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col) < 0)
 
 
+def custom_scalar_check(df: DataFrame, name: str, value: Column, expected) -> DataFrame:
+    """A scalar computed over ``df`` must equal ``expected`` (NULL-safe); one result row.
+
+    ``value`` is an aggregate expression, e.g. ``count(*) > 0`` for "not empty".
+    """
+    got = df.agg(value.alias("value"))
+    ok = got["value"].eqNullSafe(F.lit(expected))
+    return got.select(F.lit(name).alias("check_name"), F.col("value").cast("string").alias("value"),
+                      F.when(ok, "pass").otherwise("fail").alias("status"))
+
+
 # --- suites ------------------------------------------------------------------
 
 

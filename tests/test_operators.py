@@ -171,3 +171,23 @@ def test_contract_mismatches(spark):
     declared = StructType.fromDDL("a int, b int, c string")
     got = {(r.column_name, r.problem) for r in qc.contract_mismatches(spark, df, declared).collect()}
     assert got == {("b", "type"), ("c", "missing"), ("extra", "extra")}
+
+
+def test_custom_scalar_check(spark):
+    df = spark.createDataFrame([(1,)], "x int")
+    assert qc.custom_scalar_check(df, "not_empty", F.count(F.lit(1)) > 0, True).first().status == "pass"
+    empty = spark.createDataFrame([], "x int")
+    assert qc.custom_scalar_check(empty, "not_empty", F.count(F.lit(1)) > 0, True).first().status == "fail"
+
+
+def test_seed_and_file_sizes(spark, tmp_path):
+    from meterline.sources.files import file_sizes
+    from meterline.sources.lookups import PAYMENTS_SEED, read_seed
+
+    seed = tmp_path / "payments.csv"
+    seed.write_text("payment_type,description\n1,Credit card\n2,Cash\n")
+    rows = read_seed(spark, str(seed), PAYMENTS_SEED).collect()
+    assert [(r.payment_type, r.description) for r in rows] == [(1, "Credit card"), (2, "Cash")]
+    spark.range(10).coalesce(1).write.parquet(str(tmp_path / "t"))
+    sizes = file_sizes(spark, str(tmp_path / "t")).collect()
+    assert len(sizes) == 1 and sizes[0].row_count == 10 and sizes[0].file_size > 0
