@@ -275,6 +275,7 @@ def windowed_run(spark: SparkSession, landed: dict[str, DataFrame], payments_see
     staged = spark.read.schema(struct(STAGING_DDL)).parquet(run_dir)
     _require_pass(staging_checks(staged), "staging", f"{run_dir}-checks", blocking)
     replace_window_stored(store.staging, staged, "pickup_datetime", start, end)
+    store.staging.fs.delete(run_dir)
 
     staged_rows = store.staging.read_partitions(months).select(*store.staging.schema.fieldNames())
     report = report_rows(staged_rows, start, end)
@@ -283,6 +284,7 @@ def windowed_run(spark: SparkSession, landed: dict[str, DataFrame], payments_see
     report = spark.read.schema(struct(REPORT_DDL)).parquet(report_dir)
     _require_pass(report_checks(report), "report", f"{report_dir}-checks", blocking)
     replace_window_stored(store.report, report, "pickup_datetime", start, end)
+    store.report.fs.delete(report_dir)
     return store.report.rows()
 
 
