@@ -188,12 +188,11 @@ def freshness(sources: dict[str, DataFrame], loaded_at: dict[str, str], as_of: s
     )
 
 
-def contract_mismatches(spark: SparkSession, df: DataFrame, declared: StructType) -> DataFrame:
-    """Column-by-column differences between ``df``'s schema and a declaration.
+def schema_problems(df: DataFrame, declared: StructType) -> list[tuple]:
+    """(column, problem, expected type, actual type) for each difference from the declaration.
 
-    problem is 'missing', 'type' (nullability ignored) or 'extra'; names
-    compare without regard to case.  Only the schemas are compared, so no
-    data is read.
+    problem is 'missing', 'type' (nullability ignored) or 'extra'; names compare
+    without regard to case.  Only the schemas are compared, so no data is read.
     """
     actual = {f.name.lower(): f for f in df.schema.fields}
     expected = {f.name.lower(): f for f in declared.fields}
@@ -206,8 +205,13 @@ def contract_mismatches(spark: SparkSession, df: DataFrame, declared: StructType
     for key, f in actual.items():
         if key not in expected:
             rows.append((f.name, "extra", None, f.dataType.simpleString()))
+    return rows
+
+
+def contract_mismatches(spark: SparkSession, df: DataFrame, declared: StructType) -> DataFrame:
+    """The schema differences of :func:`schema_problems` as a table."""
     return spark.createDataFrame(
-        rows, "column_name string, problem string, expected_type string, actual_type string")
+        schema_problems(df, declared), "column_name string, problem string, expected_type string, actual_type string")
 
 
 class ContractError(ValueError):
@@ -216,7 +220,7 @@ class ContractError(ValueError):
 
 def enforce_contract(spark: SparkSession, df: DataFrame, declared: StructType) -> DataFrame:
     """``df`` unchanged if it matches the declaration, else :class:`ContractError`."""
-    problems = contract_mismatches(spark, df, declared).collect()
+    problems = schema_problems(df, declared)
     if problems:
-        raise ContractError("; ".join(f"{r.column_name}: {r.problem}" for r in problems))
+        raise ContractError("; ".join(f"{name}: {problem}" for name, problem, _, _ in problems))
     return df
