@@ -22,6 +22,7 @@ from meterline.operators.joins import bounded_broadcast
 
 
 def not_null_violations(df: DataFrame, col: str) -> DataFrame:
+    """Rows where ``col`` is NULL."""
     return df.where(F.col(col).isNull())
 
 
@@ -34,6 +35,7 @@ def unique_violations(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def accepted_values_violations(df: DataFrame, col: str, values: list) -> DataFrame:
+    """Rows whose non-NULL ``col`` is outside ``values``."""
     return df.where(F.col(col).isNotNull() & ~F.col(col).isin(values))
 
 
@@ -44,10 +46,12 @@ def relationship_violations(df: DataFrame, col: str, parent: DataFrame, field_na
 
 
 def positive_violations(df: DataFrame, col: str) -> DataFrame:
+    """Rows where ``col`` is zero or negative."""
     return df.where(F.col(col) <= 0)
 
 
 def non_negative_violations(df: DataFrame, col: str) -> DataFrame:
+    """Rows where ``col`` is negative."""
     return df.where(F.col(col) < 0)
 
 

@@ -66,13 +66,16 @@ def trip_record_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_pickup_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of distinct pickup locations in the yellow files, read as an external table."""
     external = external_table(spark, "yellow_trips_external", tables.table_path(folder, tables.YELLOW))
     return qs.distinct_locations(external)
 
 
 def zero_fare_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Yellow records whose fare is exactly zero, every landing counted."""
     return qs.zero_fares(tables.yellow(spark, folder))
 
 
 def vendors_in_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct vendors with yellow trips dropped off from 2019-11-01 to 2019-11-15."""
     return qs.vendors_dropping_off(tables.yellow(spark, folder), "tpep_dropoff_datetime", "2019-11-01", "2019-11-15")

@@ -26,6 +26,7 @@ def short_trips(trips: DataFrame, pickup: str, start: str, end: str, max_miles:
 
 
 def short_trip_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Green trips picked up in November 2019 that went at most one mile."""
     return short_trips(tables.green(spark, folder), GREEN_PICKUP, "2019-11-01 00:00:00", "2019-12-01 00:00:00", 1.0)
 
 
@@ -36,6 +37,7 @@ def longest_under(trips: DataFrame, pickup: str, cap: float, k: int) -> DataFram
 
 
 def longest_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup time and distance of the three longest green trips under 100 miles."""
     return longest_under(tables.green(spark, folder), GREEN_PICKUP, 100.0, 3)
 
 
@@ -52,6 +54,7 @@ def zone_totals_on_day(trips: DataFrame, zones: DataFrame, pickup: str, day: str
 
 
 def top_pickup_zone_on_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The pickup zone whose green trips on 2019-11-18 took the most in total."""
     totals = zone_totals_on_day(tables.green(spark, folder), tables.zones(spark, folder), GREEN_PICKUP,
                                 "2019-11-18")
     return top_k(totals, [F.col("total_amount").desc_nulls_last(), F.col("zone").asc_nulls_last()], 1)
@@ -63,6 +66,7 @@ def busy_zones(trips: DataFrame, zones: DataFrame, pickup: str, day: str, thresh
 
 
 def busy_zone_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zones whose green trips on 2019-11-18 took more than 13,000 in total."""
     return busy_zones(tables.green(spark, folder), tables.zones(spark, folder), GREEN_PICKUP, "2019-11-18", 13000.0)
 
 
@@ -89,6 +93,7 @@ def best_tip_dropoff(trips: DataFrame, zones: DataFrame, pickup: str, zone_locat
 
 
 def largest_tip_dropoff_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Dropoff zone of the best-tipped November green trip from the zone of location 74."""
     return best_tip_dropoff(tables.green(spark, folder), tables.zones(spark, folder), GREEN_PICKUP, 74, 11)
 
 
@@ -122,6 +127,7 @@ def distance_bands(trips: DataFrame, pickup: str, start: str, end: str) -> DataF
 
 
 def distance_bucket_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Green trips of October 2019 per distance band, every band present."""
     return distance_bands(tables.green(spark, folder), GREEN_PICKUP, "2019-10-01 00:00:00", "2019-11-01 00:00:00")
 
 
@@ -133,6 +139,7 @@ def longest_per_day(trips: DataFrame, pickup: str) -> DataFrame:
 
 
 def longest_trip_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The longest green trip of every pickup day."""
     return longest_per_day(tables.green(spark, folder), GREEN_PICKUP)
 
 
@@ -140,6 +147,7 @@ def longest_trip_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_count(trips: DataFrame) -> DataFrame:
+    """Rows of a table, as one ``records`` count."""
     return trips.agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -149,6 +157,7 @@ def distinct_locations(trips: DataFrame, col: str = "PULocationID") -> DataFrame
 
 
 def zero_fares(trips: DataFrame) -> DataFrame:
+    """Rows whose fare is exactly zero (negative zero included)."""
     return trips.where(F.col("fare_amount") == 0).agg(F.count(F.lit(1)).alias("trips"))
 
 

@@ -19,6 +19,7 @@ def _money(cols: list[str]) -> str:
 
 
 def stg_green_sql(source: str = "green_trips") -> str:
+    """Staged green trips of ``source``."""
     return f"""
 SELECT {_whole('VendorID')} AS vendor_id, {_whole('RatecodeID')} AS rate_code_id,
        {_whole('PULocationID')} AS pickup_location_id, {_whole('DOLocationID')} AS dropoff_location_id,
@@ -35,6 +36,7 @@ FROM {source} WHERE VendorID IS NOT NULL
 STG_GREEN_TRIPS_SQL = stg_green_sql()
 
 def stg_yellow_sql(source: str = "yellow_trips") -> str:
+    """Staged yellow trips of ``source``."""
     return f"""
 SELECT {_whole('VendorID')} AS vendor_id, {_whole('RatecodeID')} AS rate_code_id,
        {_whole('PULocationID')} AS pickup_location_id, {_whole('DOLocationID')} AS dropoff_location_id,
@@ -56,6 +58,7 @@ _UNION_COLS = ("vendor_id, rate_code_id, pickup_location_id, dropoff_location_id
                "payment_type, service_type")
 
 def unioned_sql(green: str = "green_trips", yellow: str = "yellow_trips") -> str:
+    """Staged green and yellow trips in one table."""
     return f"""
 SELECT {_UNION_COLS} FROM (SELECT *, 'Green' AS service_type FROM ({stg_green_sql(green)}))
 UNION ALL
@@ -69,6 +72,7 @@ TRIPS_UNIONED_SQL = unioned_sql()
 _NULLKEY = f"'{SURROGATE_NULL}'"
 
 def deduplicated_sql(green: str = "green_trips", yellow: str = "yellow_trips") -> str:
+    """One row per trip key with trip_id and payment description."""
     return f"""
 WITH keyed AS (
   SELECT md5(concat_ws('-', coalesce(CAST(vendor_id AS VARCHAR), {_NULLKEY}),
@@ -103,6 +107,7 @@ WHERE r.rn = 1
 TRIPS_DEDUPLICATED_SQL = deduplicated_sql()
 
 def fact_sql(green: str = "green_trips", yellow: str = "yellow_trips") -> str:
+    """The trip fact built from the given green and yellow sources."""
     return f"""
 SELECT t.trip_id, t.vendor_id, t.service_type, t.rate_code_id, t.pickup_location_id,
        pz.borough AS pickup_borough, pz.zone AS pickup_zone, t.dropoff_location_id,

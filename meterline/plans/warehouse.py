@@ -139,22 +139,27 @@ def trip_star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stg_green_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged green trips of every landing."""
     return ss.stg_green_trips(tables.green(spark, folder))
 
 
 def stg_yellow_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged yellow trips of every landing."""
     return ss.stg_yellow_trips(tables.yellow(spark, folder))
 
 
 def fhv_trip_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged for-hire trips of every landing."""
     return ss.stg_fhv_trips(tables.fhv(spark, folder))
 
 
 def trips_unioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged green and yellow trips in one table, tagged by service."""
     return ss.trips_unioned(stg_green_trips(spark, folder), stg_yellow_trips(spark, folder))
 
 
 def trips_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per trip key with its trip_id and payment description."""
     return ss.trips_deduplicated(trips_unioned(spark, folder), tables.payments(spark, folder))
 
 
@@ -209,6 +214,7 @@ def best_zone_for(mart: DataFrame, service: str, year: int, k: int = 1) -> DataF
 
 
 def best_zone_of_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The pickup zone with the highest green revenue in 2019, from the monthly mart."""
     return best_zone_for(zone_revenue_mart(spark, folder), "Green", 2019, 1)
 
 
@@ -220,10 +226,12 @@ def trips_in_month_for(mart: DataFrame, service: str, year: int, month: int) ->
 
 
 def trips_in_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Green trips of October 2019, summed from the monthly mart."""
     return trips_in_month_for(zone_revenue_mart(spark, folder), "Green", 2019, 10)
 
 
 def fhv_record_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the staged for-hire trips."""
     return fhv_trip_staging(spark, folder).agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -231,12 +239,14 @@ def fhv_record_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_schema_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """The thirteen declared tests of the zone and vendor dimensions and the fact."""
     fact = materialize(spark, fact_trips(spark, folder))
     zones_dim = ss.dim_zones(tables.zones(spark, folder))
     return star_schema_tests(zones_dim, ss.dim_vendors(fact), fact)
 
 
 def revenue_mart_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven declared tests of the monthly zone revenue mart."""
     return revenue_mart_tests(materialize(spark, zone_revenue_mart(spark, folder)))
 
 
@@ -276,6 +286,7 @@ def source_freshness_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
+    """Freshness of the three raw sources as of ``as_of``, against 24- and 48-hour limits."""
     return qc.freshness(
         {"green_trips": tables.green(spark, folder), "yellow_trips": tables.yellow(spark, folder),
          "fhv_trips": tables.fhv(spark, folder)},

@@ -115,6 +115,7 @@ def conform_landings(landed: dict[str, DataFrame], start: str | None = None, end
 
 def landed_trips(spark: SparkSession, folder: str, services: tuple[str, ...] = ("yellow", "green")
                  ) -> dict[str, DataFrame]:
+    """The landed yellow and green tables, by service."""
     reader = {"yellow": tables.yellow, "green": tables.green}
     return {s: reader[s](spark, folder) for s in services}
 
@@ -167,7 +168,8 @@ def report_rows(staged: DataFrame, start: str, end: str, grain: str = "timestamp
     else:
         time_key = F.col("pickup_datetime")
     return rows.groupBy(
-        time_key, F.col("taxi_type"), F.coalesce(F.col("payment_type_name"), F.lit("unknown")).alias("payment_type_name")
+        time_key, F.col("taxi_type"),
+        F.coalesce(F.col("payment_type_name"), F.lit("unknown")).alias("payment_type_name"),
     ).agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.sum("passenger_count").cast("double").alias("total_passengers"),
@@ -214,11 +216,13 @@ def raw_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def staging_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The stored staging table, partitioned by pickup month."""
     return PartitionedTable(spark, path, struct(STAGING_DDL), "pickup_month",
                             F.trunc(F.col("pickup_datetime"), "month"))
 
 
 def report_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The stored trips report, partitioned by pickup month."""
     return PartitionedTable(spark, path, struct(REPORT_DDL), "pickup_month",
                             F.trunc(F.col("pickup_datetime"), "month"))
 
@@ -250,6 +254,7 @@ class RunTables:
 
 
 def run_tables(spark: SparkSession, root: str) -> RunTables:
+    """Raw, staging and report tables of one dated run below ``root``."""
     return RunTables(raw_table(spark, f"{root}/raw_trips"), staging_table(spark, f"{root}/stg_trips"),
                      report_table(spark, f"{root}/trips_report"))
 
@@ -294,6 +299,7 @@ WINDOW = ("2019-01-01", "2021-01-01")
 
 
 def conformed_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed rows of every 2019-2020 yellow and green landing."""
     return conform_landings(landed_trips(spark, folder), "2019-01-01", "2020-12-31")
 
 
@@ -305,6 +311,7 @@ def raw_trip_conform(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staged_window(spark: SparkSession, folder: str, start: str = WINDOW[0], end: str = WINDOW[1]) -> DataFrame:
+    """Staged trips of ``[start, end)`` computed from every landing."""
     return staging_rows(conformed_all(spark, folder), tables.payments(spark, folder), start, end)
 
 
@@ -327,6 +334,7 @@ def trips_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trips_report_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The trips report at day grain over 2019-2020."""
     return report_rows(staged_window(spark, folder), *WINDOW, grain="day")
 
 
@@ -337,14 +345,17 @@ def windowed_trip_report_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_trips_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine declared checks of the 2019-2020 staging table."""
     return staging_checks(materialize(spark, staged_window(spark, folder)))
 
 
 def trips_report_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """The four declared checks of the March-June 2020 trips report."""
     return report_checks(materialize(spark, report_rows(staged_window(spark, folder), "2020-03-01", "2020-07-01")))
 
 
 def duplicate_staging_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging keys held by more than one conformed row in 2019-2020, before deduplication."""
     return duplicate_keys(conformed_all(spark, folder), *WINDOW)
 
 

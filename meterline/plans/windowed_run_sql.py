@@ -8,7 +8,8 @@ def _whole_double(col: str) -> str:
 
 
 def _conform(table: str, service: str, pickup: str, dropoff: str, first: str, last: str) -> str:
-    month = "CAST(strptime(regexp_extract(source_file, '_tripdata_([0-9]{4}-[0-9]{2})', 1) || '-01', '%Y-%m-%d') AS DATE)"
+    month = ("CAST(strptime(regexp_extract(source_file, '_tripdata_([0-9]{4}-[0-9]{2})', 1) || '-01', '%Y-%m-%d')"
+             " AS DATE)")
     return f"""
 SELECT {_whole('VendorID')} AS VendorID, {pickup} AS tpep_pickup_datetime, {dropoff} AS tpep_dropoff_datetime,
        CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance,

@@ -57,6 +57,7 @@ LOADED_PREFIX = "unique_row_id string, filename string, "
 
 
 def struct(ddl: str) -> StructType:
+    """A ``StructType`` from a DDL string (needs an active session)."""
     return StructType.fromDDL(ddl)
 
 

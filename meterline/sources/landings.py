@@ -14,6 +14,7 @@ EXTENSIONS = {"yellow": ".csv", "green": ".csv", "fhv": ".csv.gz"}
 
 
 def landed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The three landed trip tables, by service."""
     return {"yellow": tables.yellow(spark, folder), "green": tables.green(spark, folder),
             "fhv": tables.fhv(spark, folder)}
 
@@ -42,6 +43,7 @@ def inventory(landed: dict[str, DataFrame]) -> DataFrame:
 
 
 def landed_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per landing of every yellow, green and for-hire file."""
     return inventory(landed_tables(spark, folder))
 
 
@@ -73,6 +75,7 @@ def pending_files(audited: DataFrame) -> DataFrame:
 
 
 def load_audit_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each expected 2019-2020 monthly file as loaded or missing."""
     return audit(spark, landed_tables(spark, folder), "2019-01-01", "2020-12-01")
 
 
