@@ -155,6 +155,35 @@ class PartitionedTable:
         (self._clustered(self.with_partition(df))
          .write.mode("append").partitionBy(self.partition_col).parquet(self.path))
 
+    def append_once(self, df: DataFrame, token: str) -> None:
+        """Append ``df`` exactly once for ``token`` (e.g. a stream's batch id).
+
+        The rows are written to ``_incoming-<token>``, a move list is recorded,
+        and the files are renamed into their partitions under names derived from
+        the token; a marker in ``_appended`` then records the token.  A replay
+        after a failure finishes an interrupted move or, once the marker exists,
+        does nothing, so the rows never land twice.
+        """
+        fs = self.fs
+        self.create_if_absent()
+        if fs.exists(f"{self.path}/_appended/{token}"):
+            return
+        incoming = f"{self.path}/_incoming-{token}"
+        if not fs.exists(f"{incoming}/_MOVE"):
+            (self._clustered(self.with_partition(df))
+             .write.mode("overwrite").partitionBy(self.partition_col).parquet(incoming))
+            moves = []
+            for part in sorted(c for c in fs.children(incoming) if c.startswith(f"{self.partition_col}=")):
+                files = sorted(c for c in fs.children(f"{incoming}/{part}") if c.endswith(".parquet"))
+                for i, name in enumerate(files):
+                    moves.append([f"{part}/{name}", f"{part}/{token}-{i:05d}.parquet"])
+            fs.write_text(f"{incoming}/_MOVE", json.dumps(moves))
+        for src, dst in json.loads(fs.read_text(f"{incoming}/_MOVE")):
+            if not fs.exists(f"{self.path}/{dst}"):
+                fs.rename(f"{incoming}/{src}", f"{self.path}/{dst}")
+        fs.write_text(f"{self.path}/_appended/{token}", "")
+        fs.delete(incoming)
+
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table with ``df``."""
         (self._clustered(self.with_partition(df))

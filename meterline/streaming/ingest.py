@@ -75,7 +75,9 @@ def stream_report_refresh(spark: SparkSession, landing_folders: dict[str, str],
     """On each landing, append it to the raw table and rebuild staging and report for the
     months of ``[start, end)`` that its pickups touch, from everything landed so far.
 
-    Only the touched month partitions are read and rewritten.
+    Only the touched month partitions are read and rewritten.  The raw append
+    is keyed by the micro-batch id, so a batch replayed after a failure does not
+    add its rows twice, and the month rebuilds are replacements.
     """
     payments = payments.select(F.col("payment_type").cast("int").alias("payment_type"),
                                F.col("description").cast("string"))
@@ -84,7 +86,7 @@ def stream_report_refresh(spark: SparkSession, landing_folders: dict[str, str],
         table.create_if_absent()
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        store.raw.append(batch)
+        store.raw.append_once(batch, f"batch-{batch_id:09d}")
         touched = sorted(m for m in store.raw.partitions_of(batch) if m in window_months)
         if not touched:
             return

@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 import tempfile
 
 from pyspark.sql import functions as F
@@ -191,3 +192,21 @@ def test_seed_and_file_sizes(spark, tmp_path):
     spark.range(10).coalesce(1).write.parquet(str(tmp_path / "t"))
     sizes = file_sizes(spark, str(tmp_path / "t")).collect()
     assert len(sizes) == 1 and sizes[0].row_count == 10 and sizes[0].file_size > 0
+
+
+def test_append_once_survives_a_replay_and_an_interrupted_move(spark):
+    table = _table(spark)
+    rows = spark.createDataFrame([("a", T(2020, 1, 1), 1), ("b", T(2020, 2, 1), 1)], "k string, ts timestamp_ntz, v int")
+    table.append_once(rows, "batch-1")
+    table.append_once(rows, "batch-1")
+    assert table.rows().count() == 2
+    # An interrupted move: the incoming folder and its move list exist, nothing moved yet.
+    incoming = f"{table.path}/_incoming-batch-2"
+    table.with_partition(rows).write.partitionBy("month").parquet(incoming)
+    moves = []
+    for part in sorted(c for c in table.fs.children(incoming) if c.startswith("month=")):
+        for i, name in enumerate(sorted(c for c in table.fs.children(f"{incoming}/{part}") if c.endswith(".parquet"))):
+            moves.append([f"{part}/{name}", f"{part}/batch-2-{i:05d}.parquet"])
+    table.fs.write_text(f"{incoming}/_MOVE", json.dumps(moves))
+    table.append_once(rows.limit(0), "batch-2")
+    assert table.rows().count() == 4
