@@ -185,9 +185,10 @@ class PartitionedTable:
         fs.delete(incoming)
 
     def overwrite(self, df: DataFrame) -> None:
-        """Replace the whole table with ``df``."""
+        """Replace the whole table with ``df`` (every old partition goes, whatever the session's overwrite mode)."""
         (self._clustered(self.with_partition(df))
-         .write.mode("overwrite").partitionBy(self.partition_col).parquet(self.path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(self.partition_col).parquet(self.path))
 
     def replace_partitions(self, new_rows: DataFrame, values: list) -> None:
         """Make the listed partitions hold exactly ``new_rows`` (other partitions untouched).
