@@ -25,13 +25,16 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 
 def left_lookup(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str, columns: dict[str, str],
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                max_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Left join adding ``columns`` (dim column -> new name); unmatched rows get NULLs.
 
     The lookup's key must be unique, so the fact keeps its row count.
+    ``max_rows=None`` means the caller has already sized the lookup (e.g. once
+    for a whole stream) and its own broadcast decision stands.
     """
     small = dim.select(F.col(dim_key).alias("__lookup_key"), *[F.col(k).alias(v) for k, v in columns.items()])
-    small = bounded_broadcast(small, max_rows)
+    if max_rows is not None:
+        small = bounded_broadcast(small, max_rows)
     return fact.join(small, fact_key == small["__lookup_key"], "left").drop("__lookup_key")
 
 

@@ -155,7 +155,7 @@ class PartitionedTable:
         (self._clustered(self.with_partition(df))
          .write.mode("append").partitionBy(self.partition_col).parquet(self.path))
 
-    def append_once(self, df: DataFrame, token: str) -> None:
+    def append_once(self, df: DataFrame, token: str) -> list | None:
         """Append ``df`` exactly once for ``token`` (e.g. a stream's batch id).
 
         The rows are written to ``_incoming-<token>``, a move list is recorded,
@@ -163,11 +163,14 @@ class PartitionedTable:
         the token; a marker in ``_appended`` then records the token.  A replay
         after a failure finishes an interrupted move or, once the marker exists,
         does nothing, so the rows never land twice.
+
+        Returns the partition values the rows went to, or None when the token
+        had already been appended.
         """
         fs = self.fs
         self.create_if_absent()
         if fs.exists(f"{self.path}/_appended/{token}"):
-            return
+            return None
         incoming = f"{self.path}/_incoming-{token}"
         if not fs.exists(f"{incoming}/_MOVE"):
             (self._clustered(self.with_partition(df))
@@ -178,11 +181,21 @@ class PartitionedTable:
                 for i, name in enumerate(files):
                     moves.append([f"{part}/{name}", f"{part}/{token}-{i:05d}.parquet"])
             fs.write_text(f"{incoming}/_MOVE", json.dumps(moves))
-        for src, dst in json.loads(fs.read_text(f"{incoming}/_MOVE")):
+        moves = json.loads(fs.read_text(f"{incoming}/_MOVE"))
+        for src, dst in moves:
             if not fs.exists(f"{self.path}/{dst}"):
                 fs.rename(f"{incoming}/{src}", f"{self.path}/{dst}")
         fs.write_text(f"{self.path}/_appended/{token}", "")
         fs.delete(incoming)
+        return sorted({self._partition_value(dst.split("/", 1)[0]) for _, dst in moves},
+                      key=lambda v: (v is None, str(v)))
+
+    def _partition_value(self, folder: str):
+        """The partition value a ``<col>=<value>`` folder stands for (dates parsed)."""
+        text = folder.split("=", 1)[1]
+        if text == NULL_PARTITION:
+            return None
+        return dt.date.fromisoformat(text) if self.partition_type == "date" else text
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (every old partition goes, whatever the session's overwrite mode)."""

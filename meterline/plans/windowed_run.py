@@ -19,7 +19,7 @@ from meterline.functions.codes import whole_number
 from meterline.functions.timeparts import file_month, in_window
 from meterline.operators import quality as qc
 from meterline.operators.dedup import keep_latest
-from meterline.operators.joins import left_lookup
+from meterline.operators.joins import BROADCAST_ROW_LIMIT, left_lookup
 from meterline.operators.loads import replace_window_stored
 from meterline.operators.storage import PartitionedTable, months_overlapping
 from meterline.schemas import RAW_CONFORMED, names, struct
@@ -120,7 +120,8 @@ def landed_trips(spark: SparkSession, folder: str, services: tuple[str, ...] = (
     return {s: reader[s](spark, folder) for s in services}
 
 
-def staging_rows(raw: DataFrame, payments: DataFrame, start: str, end: str) -> DataFrame:
+def staging_rows(raw: DataFrame, payments: DataFrame, start: str, end: str, payments_sized: bool = False
+                 ) -> DataFrame:
     """Staged trips of ``[start, end)``: times and locations required, latest extraction
     of each trip kept (ties to the smaller remaining columns), payment name added."""
     rows = raw.where(
@@ -139,7 +140,7 @@ def staging_rows(raw: DataFrame, payments: DataFrame, start: str, end: str) -> D
     tie_breakers = [c for c in STAGING_COLUMNS if c not in STAGING_KEY + ["extracted_at", "payment_type_name"]]
     latest = keep_latest(rows, STAGING_KEY, "extracted_at", tie_breakers)
     named = left_lookup(latest, payments, F.col("payment_type"), "payment_type",
-                        {"description": "payment_type_name"})
+                        {"description": "payment_type_name"}, max_rows=None if payments_sized else BROADCAST_ROW_LIMIT)
     return named.select(*STAGING_COLUMNS)
 
 

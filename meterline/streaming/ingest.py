@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import merges
+from meterline.operators.joins import bounded_broadcast
 from meterline.operators.storage import months_overlapping
 from meterline.operators.writes import create_if_absent
 from meterline.plans import monthly_loads as ml
@@ -79,19 +80,22 @@ def stream_report_refresh(spark: SparkSession, landing_folders: dict[str, str],
     is keyed by the micro-batch id, so a batch replayed after a failure does not
     add its rows twice, and the month rebuilds are replacements.
     """
-    payments = payments.select(F.col("payment_type").cast("int").alias("payment_type"),
-                               F.col("description").cast("string"))
+    # Sized once for the whole stream rather than once per landing.
+    payments = bounded_broadcast(payments.select(F.col("payment_type").cast("int").alias("payment_type"),
+                                                 F.col("description").cast("string")))
     window_months = set(months_overlapping(start, end))
     for table in (store.raw, store.staging, store.report):
         table.create_if_absent()
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        store.raw.append_once(batch, f"batch-{batch_id:09d}")
-        touched = sorted(m for m in store.raw.partitions_of(batch) if m in window_months)
+        written = store.raw.append_once(batch, f"batch-{batch_id:09d}")
+        if written is None:
+            written = store.raw.partitions_of(batch)
+        touched = sorted(m for m in written if m in window_months)
         if not touched:
             return
         raw_rows = store.raw.read_partitions(touched).select(*struct(wr.RAW_CONFORMED).fieldNames())
-        staged = wr.staging_rows(raw_rows, payments, start, end)
+        staged = wr.staging_rows(raw_rows, payments, start, end, payments_sized=True)
         store.staging.replace_partitions(staged, touched)
         staged_rows = store.staging.read_partitions(touched).select(*struct(wr.STAGING_DDL).fieldNames())
         store.report.replace_partitions(wr.report_rows(staged_rows, start, end), touched)
