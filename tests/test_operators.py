@@ -210,3 +210,20 @@ def test_append_once_survives_a_replay_and_an_interrupted_move(spark):
     table.fs.write_text(f"{incoming}/_MOVE", json.dumps(moves))
     table.append_once(rows.limit(0), "batch-2")
     assert table.rows().count() == 4
+
+
+def test_hot_key_holding_a_third_of_the_rows(spark):
+    # A third of the rows share one fingerprint, spread over three batches.
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), F.col("id").cast("string")))
+        .alias("key"),
+        (F.floor(F.col("id") / 1000) + 1).cast("int").alias("batch"),
+        F.col("id").alias("tag"))
+    bulk = merges.insert_only_in_order(None, rows, "key", ["batch"])
+    hot = bulk.where(F.col("key") == "hot")
+    assert hot.count() == 334 and [r.batch for r in hot.select("batch").distinct().collect()] == [1]
+    assert bulk.count() == 2000 + 334
+    ranked = keep_first(rows, ["key"], "tag", [])
+    assert ranked.where(F.col("key") == "hot").first().tag == 0
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
