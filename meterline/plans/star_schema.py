@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterline.functions.codes import vendor_name, whole_number
 from meterline.functions.keys import surrogate_key
 from meterline.functions.timeparts import duration_minutes, in_window, month_start
-from meterline.operators.dedup import keep_first
+from meterline.operators.dedup import keep_one
 from meterline.operators.joins import left_lookup, role_playing_lookup
 from meterline.schemas import FACT_TRIPS, MONEY, names
 
@@ -113,21 +113,32 @@ def trips_unioned(green_staged: DataFrame, yellow_staged: DataFrame, keep: tuple
     return g.select(*cols).unionByName(y.select(*cols))
 
 
-def trips_deduplicated(unioned: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per (vendor, pickup second, pickup location, service) with its trip_id.
+def dedup_trips(unioned: DataFrame, first_by: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per trip key (vendor, pickup second, pickup location, service), NULLs equal.
 
-    The earliest dropoff wins (NULL last), then the row smallest in the other
-    columns in output order.  A NULL payment code becomes 0 and is named from
-    the payment lookup, else 'Unknown'.
+    The row that sorts first wins: by ``first_by`` columns if given, then the
+    earliest dropoff (NULL last), then the remaining columns in output order,
+    NULLs last.  A NULL payment code becomes 0.  ``keep`` carries extra
+    columns of the chosen row through.
     """
     keyed = unioned.select(
         *[c for c in DEDUP_COLUMNS[1:-2]],
         F.coalesce(F.col("payment_type"), F.lit(0)).alias("payment_type"),
+        *dict.fromkeys(list(first_by) + list(keep)),
     )
     tie_breakers = [c for c in DEDUP_COLUMNS[:-1] if c not in TRIP_KEY + ["trip_id", "dropoff_datetime"]]
-    one = keep_first(keyed, TRIP_KEY, "dropoff_datetime", tie_breakers)
-    # The id is hashed after the shuffle: only surviving rows pay for it, and it is never shuffled.
-    one = one.withColumn("trip_id", surrogate_key(one, TRIP_KEY))
+    order = ([F.col(c).asc_nulls_last() for c in first_by] + [F.col("dropoff_datetime").asc_nulls_last()]
+             + [F.col(c).asc_nulls_last() for c in tie_breakers])
+    return keep_one(keyed, TRIP_KEY, order)
+
+
+def name_trips(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """Deduplicated trips with their trip_id and payment description, in output order.
+
+    The id is hashed after the deduplication shuffle: only surviving rows pay
+    for it, and it is never shuffled.
+    """
+    one = trips.withColumn("trip_id", surrogate_key(trips, TRIP_KEY))
     named = left_lookup(one, payments, F.col("payment_type"), "payment_type",
                         {"description": "payment_type_description"})
     return named.select(
@@ -136,6 +147,16 @@ def trips_deduplicated(unioned: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def trips_deduplicated(unioned: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per (vendor, pickup second, pickup location, service) with its trip_id.
+
+    The earliest dropoff wins (NULL last), then the row smallest in the other
+    columns in output order.  A NULL payment code becomes 0 and is named from
+    the payment lookup, else 'Unknown'.
+    """
+    return name_trips(dedup_trips(unioned), payments)
+
+
 def dim_zones(zones: DataFrame) -> DataFrame:
     """Zone dimension: the lookup with ``locationid`` renamed."""
     return zones.select(F.col("locationid").alias("location_id"), "borough", "zone", "service_zone")
