@@ -161,8 +161,9 @@ class PartitionedTable:
         The rows are written to ``_incoming-<token>``, a move list is recorded,
         and the files are renamed into their partitions under names derived from
         the token; a marker in ``_appended`` then records the token.  A replay
-        after a failure finishes an interrupted move or, once the marker exists,
-        does nothing, so the rows never land twice.
+        after a failure finishes an interrupted move (leaving that earlier run's
+        emptied folder in place) or, once the marker exists, does nothing, so the
+        rows never land twice.
 
         Returns the partition values the rows went to, or None when the token
         had already been appended.
@@ -172,7 +173,8 @@ class PartitionedTable:
         if fs.exists(f"{self.path}/_appended/{token}"):
             return None
         incoming = f"{self.path}/_incoming-{token}"
-        if not fs.exists(f"{incoming}/_MOVE"):
+        made_here = not fs.exists(f"{incoming}/_MOVE")
+        if made_here:
             (self._clustered(self.with_partition(df))
              .write.mode("overwrite").partitionBy(self.partition_col).parquet(incoming))
             moves = []
@@ -186,7 +188,8 @@ class PartitionedTable:
             if not fs.exists(f"{self.path}/{dst}"):
                 fs.rename(f"{incoming}/{src}", f"{self.path}/{dst}")
         fs.write_text(f"{self.path}/_appended/{token}", "")
-        fs.delete(incoming)
+        if made_here:
+            fs.delete(incoming)
         return sorted({self._partition_value(dst.split("/", 1)[0]) for _, dst in moves},
                       key=lambda v: (v is None, str(v)))
 
