@@ -23,19 +23,19 @@ def _as_col(c: Column | str) -> Column:
 def double_text(c: Column | str) -> Column:
     """Shortest decimal text of a double, without exponent or trailing ``.0``.
 
-    The double goes through an exact decimal of its shortest representation, so
-    ``10.0`` gives ``10``, ``1e7`` gives ``10000000`` and ``-0.0`` gives ``-0``.  Values too large for
-    that decimal (or NaN and infinities) fall back to Spark's own text.
+    Spark's own text of a double is already the shortest digits; it only
+    needs ``.0`` stripped (``10.0`` gives ``10``, ``-0.0`` gives ``-0``).  Text
+    in exponent form (below 0.001 or from 1e7 up) is expanded through an exact
+    decimal instead, so ``1e7`` gives ``10000000``.  NaN and infinities keep
+    Spark's text.
     """
     c = _as_col(c)
-    plain = F.regexp_replace(
-        F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ""
-    )
-    # A zero keeps its sign ('-0' for negative zero), which the decimal route would drop.
-    zero = F.regexp_replace(c.cast("string"), r"\.0$", "")
+    text = c.cast("string")
+    expanded = F.regexp_replace(
+        F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", "")
     return (F.when(c.isNull(), F.lit(None).cast("string"))
-            .when(c == 0, zero)
-            .otherwise(F.coalesce(plain, c.cast("string"))))
+            .when(text.contains("E"), F.coalesce(expanded, text))
+            .otherwise(F.regexp_replace(text, r"\.0$", "")))
 
 
 def value_text(c: Column | str, dtype: DataType | None = None) -> Column:

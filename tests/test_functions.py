@@ -74,3 +74,8 @@ def test_month_manifest_includes_the_end_month(spark):
     rows = month_manifest(spark, ["yellow"], "2022-01-15", "2022-03-01", {"yellow": ".csv"}).collect()
     assert [r.file_name for r in rows] == ["yellow_tripdata_2022-01.csv", "yellow_tripdata_2022-02.csv",
                                            "yellow_tripdata_2022-03.csv"]
+
+
+def test_double_text_expands_small_and_large_values(spark):
+    df = spark.createDataFrame([(0.0001,), (12345678.5,), (-2.5e-5,), (float("nan"),)], "d double")
+    assert [r[0] for r in df.select(double_text("d")).collect()] == ["0.0001", "12345678.5", "-0.000025", "NaN"]
