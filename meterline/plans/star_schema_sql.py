@@ -18,8 +18,9 @@ def _money(cols: list[str]) -> str:
     return ", ".join(f"CAST({c} AS DECIMAL(18,3)) AS {c}" for c in cols)
 
 
-def stg_green_sql(source: str = "green_trips") -> str:
-    """Staged green trips of ``source``."""
+def stg_green_sql(source: str = "green_trips", extra: tuple[str, ...] = ()) -> str:
+    """Staged green trips of ``source``; ``extra`` raw columns follow the staged ones."""
+    more = "".join(f", {c}" for c in extra)
     return f"""
 SELECT {_whole('VendorID')} AS vendor_id, {_whole('RatecodeID')} AS rate_code_id,
        {_whole('PULocationID')} AS pickup_location_id, {_whole('DOLocationID')} AS dropoff_location_id,
@@ -28,15 +29,16 @@ SELECT {_whole('VendorID')} AS vendor_id, {_whole('RatecodeID')} AS rate_code_id
        CAST(trip_distance AS DECIMAL(18,3)) AS trip_distance, CAST(trip_type AS INTEGER) AS trip_type,
        {_money(['fare_amount', 'extra', 'mta_tax', 'tip_amount', 'tolls_amount', 'ehail_fee',
                 'improvement_surcharge', 'total_amount'])},
-       CAST(payment_type AS INTEGER) AS payment_type
+       CAST(payment_type AS INTEGER) AS payment_type{more}
 FROM {source} WHERE VendorID IS NOT NULL
 """
 
 
 STG_GREEN_TRIPS_SQL = stg_green_sql()
 
-def stg_yellow_sql(source: str = "yellow_trips") -> str:
-    """Staged yellow trips of ``source``."""
+def stg_yellow_sql(source: str = "yellow_trips", extra: tuple[str, ...] = ()) -> str:
+    """Staged yellow trips of ``source``; ``extra`` raw columns follow the staged ones."""
+    more = "".join(f", {c}" for c in extra)
     return f"""
 SELECT {_whole('VendorID')} AS vendor_id, {_whole('RatecodeID')} AS rate_code_id,
        {_whole('PULocationID')} AS pickup_location_id, {_whole('DOLocationID')} AS dropoff_location_id,
@@ -45,7 +47,7 @@ SELECT {_whole('VendorID')} AS vendor_id, {_whole('RatecodeID')} AS rate_code_id
        CAST(trip_distance AS DECIMAL(18,3)) AS trip_distance,
        {_money(['fare_amount', 'extra', 'mta_tax', 'tip_amount', 'tolls_amount',
                 'improvement_surcharge', 'total_amount'])},
-       CAST(payment_type AS INTEGER) AS payment_type
+       CAST(payment_type AS INTEGER) AS payment_type{more}
 FROM {source} WHERE VendorID IS NOT NULL
 """
 
