@@ -52,3 +52,10 @@ def test_trip_id_is_not_shuffled(spark, sf0001):
     plan = ss.trips_deduplicated(unioned, tables.payments(spark, sf0001))._jdf.queryExecution().executedPlan()
     exchanges = [line for line in plan.toString().splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and all("md5" not in line for line in exchanges)
+
+
+def test_scans_read_only_the_columns_a_question_needs(spark, sf0001):
+    plan = _plan(layouts.vendors_in_date_range(spark, sf0001))
+    read = [line for line in plan.splitlines() if "ReadSchema" in line][0]
+    schema = read.split("ReadSchema: ")[1]
+    assert schema.startswith("struct<VendorID:string,tpep_dropoff_datetime:timestamp_ntz>")
