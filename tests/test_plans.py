@@ -59,3 +59,11 @@ def test_scans_read_only_the_columns_a_question_needs(spark, sf0001):
     read = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     schema = read.split("ReadSchema: ")[1]
     assert schema.startswith("struct<VendorID:string,tpep_dropoff_datetime:timestamp_ntz>")
+
+
+def test_staging_window_reaches_both_scans(spark, sf0001):
+    from meterline.plans import windowed_run as wr
+
+    scans = [line for line in _plan(wr.staged_window(spark, sf0001)).splitlines() if "FileScan" in line]
+    assert any("GreaterThanOrEqual(tpep_pickup_datetime" in line for line in scans)
+    assert any("GreaterThanOrEqual(lpep_pickup_datetime" in line for line in scans)
