@@ -12,7 +12,9 @@ from __future__ import annotations
 import base64
 import os
 import re
+import sys
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -31,10 +33,12 @@ END_ID = 2
 #: Pieces in one packing problem.
 PROBLEM_SIZE = 2_000
 ISLANDS, EPOCHS, POPULATION, CHILDREN = 3, 2, 4, 8
+#: Problems an island's task evolves one after another, on average.
+PROBLEMS_IN_A_TASK = 6
 #: Sequences at least this full are injected as they are.
 WELL_FILLED = 0.995
 #: Words remembered with their ids; at this number a task forgets them all and starts again.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 PIECE_FIELDS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: How the vocabulary parts text before merging bytes.
@@ -42,6 +46,14 @@ PARTS = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 SPACE_RUN = re.compile(r"\s\s")
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    """The ids as 32-bit numbers, little end first."""
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
+
+
 class Remembered(dict):
     """Little-endian 32-bit ids of text after a fixed beginning, filled as they are asked for."""
 
@@ -51,7 +63,7 @@ class Remembered(dict):
     def __missing__(self, text: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self[text] = np.array(self.encode(self.beginning + text), "<u4").tobytes()
+        ids = self[text] = id_bytes(self.encode(self.beginning + text))
         return ids
 
 
@@ -68,12 +80,12 @@ class Encoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.whole = tiktoken.Encoding("byte_bpe_50k", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.first, self.spaced = Remembered(self.whole, ""), Remembered(self.whole, " ")
-        self.line_feed = np.array(self.whole("\n"), "<u4").tobytes()
+        self.line_feed = id_bytes(self.whole("\n"))
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
         if SPACE_RUN.search(text):
-            return np.array(self.whole(text), "<u4").tobytes()
+            return id_bytes(self.whole(text))
         lines = []
         for line in text.split("\n"):
             first, *others = line.split(" ")
@@ -89,7 +101,7 @@ def encoder(folder: str) -> Encoder:
 
 def token_pieces(docs: DataFrame, folder: str) -> DataFrame:
     """The pieces of every document (``doc_id``, ``text``): at most 1024 ids each, only the first one shorter."""
-    end = np.array([END_ID], "<u4").tobytes()
+    end = id_bytes([END_ID])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,7 +214,7 @@ def packed(pieces: DataFrame) -> DataFrame:
     state = dealt.select("problem", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),
                          F.col("items.length").alias("lengths"), F.array().cast("array<array<int>>").alias("elites"))
     for epoch in range(EPOCHS):
-        solved = state.repartition("problem", "island").mapInArrow(evolve, solution)
+        solved = state.repartition(max(1, problems * ISLANDS // PROBLEMS_IN_A_TASK), "problem", "island").mapInArrow(evolve, solution)
         elites = solved.groupBy("problem").agg(F.first("lengths").alias("lengths"), F.collect_list("places").alias("elites"))
         if epoch < EPOCHS - 1:
             state = elites.select("problem", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"), "lengths", "elites")
