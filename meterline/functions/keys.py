@@ -23,18 +23,26 @@ def _as_col(c: Column | str) -> Column:
 def double_text(c: Column | str) -> Column:
     """Shortest decimal text of a double, without exponent or trailing ``.0``.
 
-    Spark's own text of a double is already the shortest digits; it only
-    needs ``.0`` stripped (``10.0`` gives ``10``, ``-0.0`` gives ``-0``).  Text
-    in exponent form (below 0.001 or from 1e7 up) is expanded through an exact
-    decimal instead, so ``1e7`` gives ``10000000``.  NaN and infinities keep
-    Spark's text.
+    Spark's own text of a double has the shortest digits or one more; it needs
+    ``.0`` stripped (``10.0`` gives ``10``, ``-0.0`` gives ``-0``), and of 17
+    digits the last is dropped if the rounded rest reads back equal.  In text
+    with an exponent (below 0.001 or from 1e7 up) the decimal point is moved by
+    as many places, so ``1e7`` gives ``10000000`` and no digit is lost.  NaN and
+    infinities keep Spark's text.
     """
     c = _as_col(c)
-    text = c.cast("string")
-    expanded = F.regexp_replace(
-        F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", "")
-    return (F.when(c.isNull(), F.lit(None).cast("string"))
-            .when(text.contains("E"), F.coalesce(expanded, text))
+    text, shorter = c.cast("string"), F.format_string("%.15e", c.cast("double"))
+    text = F.when((F.length(text) > 17) & (shorter.try_cast("double") == c), shorter).otherwise(text)
+    shape = r"^(-?)([0-9])\.([0-9]+)[eE][+]?(-?[0-9]+)$"
+    sign, first, rest, places = (F.regexp_extract(text, shape, i) for i in (1, 2, 3, 4))
+    digits = F.concat(first, F.regexp_replace(rest, "0+$", ""))
+    point = places.try_cast("int") + 1
+    missing = F.greatest(point - F.length(digits), F.lit(0))
+    whole = F.concat(F.substring(digits, F.lit(1), point), F.repeat(F.lit("0"), missing))
+    part = F.substring(digits, point + 1, F.length(digits))
+    moved = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+             .when(part == "", whole).otherwise(F.concat(whole, F.lit("."), part)))
+    return (F.when(text.rlike(shape), F.concat(sign, moved))
             .otherwise(F.regexp_replace(text, r"\.0$", "")))
 
 

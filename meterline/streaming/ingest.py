@@ -4,7 +4,8 @@ A landing folder receives one Parquet file per landing.  The file source
 tracks which files each micro-batch consumed in its checkpoint, so a
 restarted stream neither repeats nor skips a landing; ``availableNow``
 processes what has landed and then stops.  Files are taken oldest first by
-modification time.
+modification time; no file is too old, since monthly files often keep the
+time of their first publication.
 """
 
 from __future__ import annotations
@@ -24,9 +25,13 @@ LANDED_EXTRA = ", source_file string, landed_at timestamp_ntz"
 LANDED_LAYOUT = {"yellow": YELLOW_CSV + LANDED_EXTRA, "green": GREEN_CSV + LANDED_EXTRA}
 
 
+#: Far beyond any file's age: the source would otherwise skip files a week older than the newest.
+ANY_AGE = "100000d"
+
+
 def landing_stream(spark: SparkSession, folder: str, service: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of landed rows of one service, read with the landed layout."""
-    reader = spark.readStream.schema(struct(LANDED_LAYOUT[service])).option("latestFirst", False)
+    reader = spark.readStream.schema(struct(LANDED_LAYOUT[service])).option("latestFirst", False).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

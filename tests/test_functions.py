@@ -79,3 +79,9 @@ def test_month_manifest_includes_the_end_month(spark):
 def test_double_text_expands_small_and_large_values(spark):
     df = spark.createDataFrame([(0.0001,), (12345678.5,), (-2.5e-5,), (float("nan"),)], "d double")
     assert [r[0] for r in df.select(double_text("d")).collect()] == ["0.0001", "12345678.5", "-0.000025", "NaN"]
+
+
+def test_double_text_keeps_every_digit(spark):
+    df = spark.createDataFrame([(1.5e-20,), (5.684341886080802e-14,), (1.2e20,), (-3e7,), (1.23456789e8,)], "d double")
+    assert [r[0] for r in df.select(double_text("d")).collect()] == [
+        "0.000000000000000000015", "0.00000000000005684341886080802", "120000000000000000000", "-30000000", "123456789"]

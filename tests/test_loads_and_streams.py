@@ -91,3 +91,15 @@ def test_monthly_parquet_with_type_drift_and_gaps(spark):
     none = scan_monthly_parquet(spark, root, "yellow", dt.date(2021, 1, 1), dt.date(2021, 2, 1),
                                 "passenger_count double")
     assert none.rows.count() == 0 and none.rows.columns == ["passenger_count", "source_file"]
+
+
+def test_stream_takes_files_that_are_months_older_than_the_last(spark, sf0001):
+    raw = tables.green(spark, sf0001).where(F.col("source_file").rlike("2019-0[1-2]"))
+    root = tempfile.mkdtemp(prefix="old-", dir="/tmp")
+    for name, age in (("2019-02", 0), ("2019-01", 90 * 86_400)):
+        os.makedirs(f"{root}/green", exist_ok=True)
+        path = f"{root}/green/{name}.parquet"
+        pq.write_table(raw.where(F.col("source_file").contains(name)).toArrow(), path)
+        os.utime(path, (1_700_000_000 - age,) * 2)
+        out = ingest.stream_raw_ingest(spark, {"green": f"{root}/green"}, f"{root}/raw", f"{root}/cp")
+    assert out.count() == raw.count()
