@@ -1,14 +1,11 @@
-"""Parquet tables partitioned by one column, with partition-level replacement.
-
-Plain Parquet folders have no transactions, so a rewrite of some partitions
-goes through three steps: the new contents of exactly those partitions are
-written to a ``_pending-<run>`` folder inside the table (readers ignore names
-starting with ``_``), a marker listing the partitions is written, and then the
-partitions are swapped in with file-system renames.  A run that dies during
-the swap is completed by the next writer, which finds the marker.  The swap
-is not atomic across partitions; readers during a swap may see a mix of old
-and new partitions, never a half-written one.  One writer per table is
-assumed.
+"""Parquet tables partitioned by one column, whose changes appear all at once.
+
+Every write goes to a new folder inside the table. A snapshot, a small file that
+lists the folders of each partition, then makes it visible with one rename. A
+reader follows the latest snapshot, so it sees the table before a change or after
+it, also when the writer is stopped halfway; what a stopped writer left is never
+read. Folders that later snapshots no longer name stay on disk for readers that
+still use them. One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -16,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,9 +86,21 @@ def _partition_text(value) -> str:
     return str(value)
 
 
+SNAPSHOTS = "_snapshots"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """What a table holds: the folders of each partition, and the tokens of the writes published so far."""
+
+    number: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    tokens: list[str] = field(default_factory=list)
+
+
 @dataclass
 class PartitionedTable:
-    """A Parquet folder partitioned by ``partition_col``, derived from the rows by ``partition_expr``."""
+    """A Parquet table partitioned by ``partition_col``, derived from the rows by ``partition_expr``."""
 
     spark: SparkSession
     path: str
@@ -108,151 +117,116 @@ class PartitionedTable:
         part = StructType.fromDDL(f"{self.partition_col} {self.partition_type}").fields[0]
         return StructType(list(self.schema.fields) + [StructField(part.name, part.dataType)])
 
-    def create_if_absent(self) -> "PartitionedTable":
-        if not self.fs.exists(self.path):
-            self.fs.mkdirs(self.path)
-        self.recover()
-        return self
+    def snapshot(self) -> Snapshot:
+        """The latest published snapshot; an empty one for a table that has none."""
+        names = [n for n in self.fs.children(f"{self.path}/{SNAPSHOTS}") if n.endswith(".json")]
+        return Snapshot(**json.loads(self.fs.read_text(f"{self.path}/{SNAPSHOTS}/{max(names)}"))) if names else Snapshot()
+
+    def _publish(self, before: Snapshot, folders: dict[str, list[str]], tokens: list[str]) -> None:
+        """Make ``folders`` the table's contents with one rename."""
+        after = Snapshot(before.number + 1, folders, tokens)
+        name = f"{self.path}/{SNAPSHOTS}/{after.number:012d}"
+        if self.fs.exists(f"{name}.json"):
+            raise OSError(f"another writer changed {self.path} in the meantime")
+        draft = f"{name}.{uuid.uuid4().hex[:12]}"
+        self.fs.write_text(draft, json.dumps(asdict(after)))
+        self.fs.rename(draft, f"{name}.json")
+
+    def _write(self, df: DataFrame) -> dict[str, list[str]]:
+        """Write ``df`` to a new folder that no snapshot names yet; returns its partitions' folders.
+
+        With adaptive execution the rebalance splits a partition that holds a
+        large share of the rows into several tasks and merges small ones, so
+        files stay near the advisory size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``)
+        at any scale instead of one file per partition per producing task.
+        """
+        folder = f"written=w{uuid.uuid4().hex[:12]}"
+        (self.with_partition(df).hint("rebalance", self.partition_col).sortWithinPartitions(self.partition_col)
+         .write.partitionBy(self.partition_col).parquet(f"{self.path}/{folder}"))
+        parts = [c for c in self.fs.children(f"{self.path}/{folder}") if c.startswith(f"{self.partition_col}=")]
+        return {part: [f"{folder}/{part}"] for part in sorted(parts)}
+
+    def _rows_of(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.full_schema())
+        reader = self.spark.read.schema(self.full_schema()).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{f}" for f in folders)).select(*self.full_schema().fieldNames())
 
     def read(self) -> DataFrame:
         """All rows with the partition column; the data columns keep the declared order."""
-        return self.spark.read.schema(self.full_schema()).parquet(self.path)
+        return self._rows_of([f for some in self.snapshot().folders.values() for f in some])
 
     def rows(self) -> DataFrame:
         """All rows without the partition column."""
-        return self.read().select(*[f.name for f in self.schema.fields])
+        return self.read().select(*self.schema.fieldNames())
 
     def with_partition(self, df: DataFrame) -> DataFrame:
-        return df.select(*[f.name for f in self.schema.fields]).withColumn(
+        return df.select(*self.schema.fieldNames()).withColumn(
             self.partition_col, self.partition_expr.cast(self.partition_type))
 
+    def partitions(self) -> list:
+        """The partition values that hold rows."""
+        return [self._value(part) for part in self.snapshot().folders]
+
     def partitions_of(self, df: DataFrame) -> list:
         """Distinct partition values of ``df`` (one per calendar period, so a short list)."""
         return [r[0] for r in self.with_partition(df).select(self.partition_col).distinct().collect()]
 
     def read_partitions(self, values: list) -> DataFrame:
-        """Rows of the listed partitions only; the filter prunes the other folders."""
-        c = F.col(self.partition_col)
-        real = [v for v in values if v is not None]
-        cond = c.isin(real) if real else F.lit(False)
-        if any(v is None for v in values):
-            cond = cond | c.isNull()
-        return self.read().where(cond)
+        """Rows of the listed partitions; no other folder is listed or read."""
+        folders = self.snapshot().folders
+        return self._rows_of([f for v in values for f in folders.get(self._folder(v), [])])
 
-    def _clustered(self, df: DataFrame) -> DataFrame:
-        """Rows rebalanced on the partition column before writing.
+    def _folder(self, value) -> str:
+        return f"{self.partition_col}={_partition_text(value)}"
 
-        With adaptive execution the rebalance splits a partition that holds a
-        large share of the rows into several tasks and merges small ones, so
-        files stay near the advisory size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``)
-        at any scale instead of one file per partition per producing task.
-        """
-        return df.hint("rebalance", self.partition_col).sortWithinPartitions(self.partition_col)
-
-    def append(self, df: DataFrame) -> None:
-        """Add rows as new files; existing files are not touched."""
-        self.create_if_absent()
-        (self._clustered(self.with_partition(df))
-         .write.mode("append").partitionBy(self.partition_col).parquet(self.path))
-
-    def append_once(self, df: DataFrame, token: str) -> list | None:
-        """Append ``df`` exactly once for ``token`` (e.g. a stream's batch id).
-
-        The rows are written to ``_incoming-<token>``, a move list is recorded,
-        and the files are renamed into their partitions under names derived from
-        the token; a marker in ``_appended`` then records the token.  A replay
-        after a failure finishes an interrupted move (leaving that earlier run's
-        emptied folder in place) or, once the marker exists, does nothing, so the
-        rows never land twice.
-
-        Returns the partition values the rows went to, or None when the token
-        had already been appended.
-        """
-        fs = self.fs
-        self.create_if_absent()
-        if fs.exists(f"{self.path}/_appended/{token}"):
-            return None
-        incoming = f"{self.path}/_incoming-{token}"
-        made_here = not fs.exists(f"{incoming}/_MOVE")
-        if made_here:
-            (self._clustered(self.with_partition(df))
-             .write.mode("overwrite").partitionBy(self.partition_col).parquet(incoming))
-            moves = []
-            for part in sorted(c for c in fs.children(incoming) if c.startswith(f"{self.partition_col}=")):
-                files = sorted(c for c in fs.children(f"{incoming}/{part}") if c.endswith(".parquet"))
-                for i, name in enumerate(files):
-                    moves.append([f"{part}/{name}", f"{part}/{token}-{i:05d}.parquet"])
-            fs.write_text(f"{incoming}/_MOVE", json.dumps(moves))
-        moves = json.loads(fs.read_text(f"{incoming}/_MOVE"))
-        for src, dst in moves:
-            if not fs.exists(f"{self.path}/{dst}"):
-                fs.rename(f"{incoming}/{src}", f"{self.path}/{dst}")
-        fs.write_text(f"{self.path}/_appended/{token}", "")
-        if made_here:
-            fs.delete(incoming)
-        return sorted({self._partition_value(dst.split("/", 1)[0]) for _, dst in moves},
-                      key=lambda v: (v is None, str(v)))
-
-    def _partition_value(self, folder: str):
+    def _value(self, folder: str):
         """The partition value a ``<col>=<value>`` folder stands for (dates parsed)."""
         text = folder.split("=", 1)[1]
         if text == NULL_PARTITION:
             return None
         return dt.date.fromisoformat(text) if self.partition_type == "date" else text
 
+    def append(self, df: DataFrame, token: str | None = None) -> list | None:
+        """Add rows as new files and return the partition values they went to.
+
+        A ``token`` (a stream's batch, a landed file) is published with its rows:
+        a write repeated under the same token adds nothing and returns None.
+        """
+        before = self.snapshot()
+        if token in before.tokens:
+            return None
+        new = self._write(df)
+        folders = {part: before.folders.get(part, []) + new.get(part, []) for part in {**before.folders, **new}}
+        self._publish(before, folders, before.tokens + [token] * (token is not None))
+        return [self._value(part) for part in new]
+
     def overwrite(self, df: DataFrame) -> None:
-        """Replace the whole table with ``df`` (every old partition goes, whatever the session's overwrite mode)."""
-        (self._clustered(self.with_partition(df))
-         .write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(self.partition_col).parquet(self.path))
+        """Replace the whole table, and forget its tokens."""
+        before = self.snapshot()
+        self._publish(before, self._write(df), [])
+
+    def clear(self) -> None:
+        """Empty the table, and forget its tokens."""
+        self._publish(self.snapshot(), {}, [])
 
-    def replace_partitions(self, new_rows: DataFrame, values: list) -> None:
+    def replace_partitions(self, new_rows: DataFrame, values: list, token: str | None = None) -> None:
         """Make the listed partitions hold exactly ``new_rows`` (other partitions untouched).
 
-        Rows of ``new_rows`` outside the listed partitions are an error;
-        listed partitions that get no rows are removed.
+        Rows of ``new_rows`` outside the listed partitions are an error; listed
+        partitions that get no rows are removed. ``token`` is as in :meth:`append`.
         """
-        self.create_if_absent()
-        run = uuid.uuid4().hex[:12]
-        pending = f"{self.path}/_pending-{run}"
-        staged = self.with_partition(new_rows)
+        before = self.snapshot()
+        if token in before.tokens:
+            return
         allowed = [_partition_text(v) for v in values]
-        guard = F.when(
-            F.coalesce(F.col(self.partition_col).cast("string"), F.lit(NULL_PARTITION)).isin(allowed),
-            F.lit(True),
-        ).otherwise(F.raise_error(F.lit("row outside the partitions being replaced")))
-        (self._clustered(staged.where(guard))
-         .write.mode("overwrite").partitionBy(self.partition_col).parquet(pending))
-        written = set(self.fs.children(pending))
-        plan = {
-            "replace": [f"{self.partition_col}={t}" for t in allowed if f"{self.partition_col}={t}" in written],
-            "remove": [f"{self.partition_col}={t}" for t in allowed if f"{self.partition_col}={t}" not in written],
-        }
-        self.fs.write_text(f"{pending}/_SWAP", json.dumps(plan))
-        self._swap(pending, plan)
-        self.fs.delete(pending)
-
-    def _swap(self, pending: str, plan: dict) -> None:
-        fs = self.fs
-        for name in plan["replace"]:
-            new, old, trash = f"{pending}/{name}", f"{self.path}/{name}", f"{pending}/_old/{name}"
-            if fs.exists(new):
-                if fs.exists(old) and not fs.exists(trash):
-                    fs.rename(old, trash)
-                fs.rename(new, old)
-        for name in plan["remove"]:
-            old, trash = f"{self.path}/{name}", f"{pending}/_old/{name}"
-            if fs.exists(old):
-                fs.rename(old, trash)
-
-    def recover(self) -> None:
-        """Finish any swap that a stopped writer left behind."""
-        fs = self.fs
-        for child in fs.children(self.path):
-            if child.startswith("_pending-") and fs.exists(f"{self.path}/{child}/_SWAP"):
-                plan = json.loads(fs.read_text(f"{self.path}/{child}/_SWAP"))
-                self._swap(f"{self.path}/{child}", plan)
-                fs.rename(f"{self.path}/{child}/_SWAP", f"{self.path}/{child}/_SWAP_DONE")
+        text = F.coalesce(F.col(self.partition_col).cast("string"), F.lit(NULL_PARTITION))
+        guard = F.when(text.isin(allowed), F.lit(True)).otherwise(
+            F.raise_error(F.lit("row outside the partitions being replaced")))
+        new = self._write(self.with_partition(new_rows).where(guard))
+        replaced = {self._folder(v) for v in values}
+        kept = {part: some for part, some in before.folders.items() if part not in replaced}
+        self._publish(before, kept | new, before.tokens + [token] * (token is not None))
 
 
 def months_overlapping(start: str, end: str) -> list[dt.date]:

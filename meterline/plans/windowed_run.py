@@ -319,7 +319,6 @@ def staged_window(spark: SparkSession, folder: str, start: str = WINDOW[0], end:
 def staging_trips_window(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the 2019-2020 window of a staging table and return the table."""
     table = staging_table(spark, f"{new_run_dir(spark, 'staging')}/stg_trips")
-    table.create_if_absent()
     replace_window_stored(table, staged_window(spark, folder), "pickup_datetime", *WINDOW)
     return table.rows()
 
@@ -328,7 +327,6 @@ def trips_report(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the March-June 2020 window of a report table and return the table."""
     start, end = "2020-03-01", "2020-07-01"
     table = report_table(spark, f"{new_run_dir(spark, 'report')}/trips_report")
-    table.create_if_absent()
     replace_window_stored(table, report_rows(staged_window(spark, folder), start, end), "pickup_datetime",
                           start, end)
     return table.rows()

@@ -10,13 +10,13 @@ time of their first publication.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators import merges
 from meterline.operators.joins import bounded_broadcast
-from meterline.operators.storage import months_overlapping
-from meterline.operators.writes import create_if_absent
+from meterline.operators.storage import FileSystem, months_overlapping
 from meterline.plans import monthly_loads as ml
 from meterline.plans import windowed_run as wr
 from meterline.schemas import GREEN_CSV, YELLOW_CSV, struct
@@ -37,6 +37,11 @@ def landing_stream(spark: SparkSession, folder: str, service: str, files_per_bat
     return reader.parquet(folder)
 
 
+def batch_token(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for a micro-batch that no other stream's batches share: the checkpoint holds the stream's own id."""
+    return f"{json.loads(FileSystem(spark).read_text(f'{checkpoint}/metadata'))['id']}-{batch_id}"
+
+
 def _run(writer) -> None:
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
@@ -60,20 +65,17 @@ def stream_merge_ingest(spark: SparkSession, landing_folder: str, service: str,
                         checkpoint: str) -> DataFrame:
     """Fingerprint each landing as its own micro-batch and merge it insert-only into the target.
 
-    A batch that is replayed after a failure finds its rows already stored and
-    inserts nothing again, so the sink stays exactly-once.
+    A batch's rows and its token appear together in the target, so a batch
+    replayed after a failure is neither lost in part nor inserted twice.
     """
-    ddl = ml.target_ddl(service)
-    create_if_absent(spark, target_path, struct(ddl))
+    target = ml.trip_target(spark, service, target_path)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = ml.fingerprinted(batch, service).select(*struct(ddl).fieldNames())
-        target_keys = spark.read.schema(struct(ddl)).parquet(target_path).select("unique_row_id")
-        merges.insert_only(target_keys, staged, "unique_row_id").write.mode("append").parquet(target_path)
+        ml.merge_batch(ml.fingerprinted(batch, service), target, batch_token(spark, checkpoint, batch_id))
 
     _run(landing_stream(spark, landing_folder, service, files_per_batch=1).writeStream
          .foreachBatch(merge_batch).option("checkpointLocation", checkpoint))
-    return spark.read.schema(struct(ddl)).parquet(target_path)
+    return target.rows()
 
 
 def stream_report_refresh(spark: SparkSession, landing_folders: dict[str, str], payments: DataFrame,
@@ -89,11 +91,9 @@ def stream_report_refresh(spark: SparkSession, landing_folders: dict[str, str],
     payments = bounded_broadcast(payments.select(F.col("payment_type").cast("int").alias("payment_type"),
                                                  F.col("description").cast("string")))
     window_months = set(months_overlapping(start, end))
-    for table in (store.raw, store.staging, store.report):
-        table.create_if_absent()
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        written = store.raw.append_once(batch, f"batch-{batch_id:09d}")
+        written = store.raw.append(batch, batch_token(spark, checkpoint, batch_id))
         if written is None:
             written = store.raw.partitions_of(batch)
         touched = sorted(m for m in written if m in window_months)

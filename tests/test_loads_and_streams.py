@@ -4,11 +4,12 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-
+import pytest
 from pyspark.sql import functions as F
 
 from meterline import tables
 from meterline.functions.timeparts import ntz_literal
+from meterline.operators.storage import PartitionedTable
 from meterline.plans import monthly_loads as ml
 from meterline.plans import windowed_run as wr
 from meterline.sources.files import scan_csv_typed, scan_monthly_parquet
@@ -63,6 +64,42 @@ def test_stream_ingest_appends_each_landing_once(spark, sf0001):
     assert _sorted(out) == _sorted(wr.conform_landings({"green": raw}))
 
 
+def test_a_load_stopped_inside_a_landing_gets_every_repeat(spark, sf0001, monkeypatch):
+    # Every row of the landing comes twice, and the first attempt stops after its files are written.
+    raw = tables.green(spark, sf0001).where(F.col("source_file").contains("2019-01"))
+    raw = raw.unionByName(raw)
+    path = tempfile.mkdtemp(prefix="half-", dir="/tmp") + "/t"
+    with monkeypatch.context() as patched:
+        patched.setattr(PartitionedTable, "_publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ml.load_one_by_one(spark, raw, "green", path)
+    assert ml.load_one_by_one(spark, raw, "green", path).count() == ml.latest_landings(raw).count()
+
+
+def test_a_resumed_backfill_equals_an_unbroken_one(spark, sf0001, monkeypatch):
+    raw = tables.yellow(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="backfill-", dir="/tmp")
+    whole = ml.backfill(raw, "yellow", "2019-02", "2019-05", ml.trip_target(spark, "yellow", f"{root}/whole", ml.LOAD_RUN))
+    target = ml.trip_target(spark, "yellow", f"{root}/stopped", ml.LOAD_RUN)
+    publish = PartitionedTable._publish
+
+    def stops_in_april(self, before, folders, tokens):
+        if tokens and "2019-04" in tokens[-1]:
+            raise OSError("stopped for the test")
+        publish(self, before, folders, tokens)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(PartitionedTable, "_publish", stops_in_april)
+        with pytest.raises(OSError):
+            ml.backfill(raw, "yellow", "2019-02", "2019-05", target)
+    for attempt in (2, 3):
+        resumed = ml.backfill(raw, "yellow", "2019-02", "2019-05", target, load_run=attempt, resume=True)
+        assert _sorted(resumed.drop("load_run")) == _sorted(whole.drop("load_run"))
+        runs = resumed.groupBy("load_run").agg(F.min("filename"), F.max("filename"))
+        assert _sorted(runs) == [(1, "yellow_tripdata_2019-02.csv", "yellow_tripdata_2019-03.csv"),
+                                 (2, "yellow_tripdata_2019-04.csv", "yellow_tripdata_2019-05.csv")]
+
+
 def test_typed_csv_fails_on_malformed_field(spark):
     root = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
     # Made-up rows for the test: the second has text where a number belongs.

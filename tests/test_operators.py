@@ -1,14 +1,14 @@
 import datetime as dt
-import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators import merges, quality as qc
 from meterline.operators.dedup import keep_first, keep_latest
 from meterline.operators.loads import (delete_insert_stored, evolve_append, high_water_append,
                                        insert_only_stored, replace_window_stored, upsert_stored)
-from meterline.operators.storage import PartitionedTable, months_overlapping
+from meterline.operators.storage import FileSystem, PartitionedTable, months_overlapping
 
 T = dt.datetime
 
@@ -67,15 +67,27 @@ def test_window_replace_with_empty_batch_empties_the_window(spark):
     assert _rows(table.rows()) == [("b", T(2020, 1, 5), 1)]
 
 
-def test_interrupted_swap_is_completed_by_the_next_writer(spark):
+@pytest.mark.parametrize("stopped_at", ["write_text", "rename"])
+def test_a_writer_stopped_at_any_step_leaves_the_old_table(spark, monkeypatch, stopped_at):
     table = _table(spark)
-    table.overwrite(spark.createDataFrame([("a", T(2020, 3, 5), 1)], "k string, ts timestamp_ntz, v int"))
-    pending = f"{table.path}/_pending-test"
-    table.with_partition(spark.createDataFrame([("a", T(2020, 3, 5), 9)], "k string, ts timestamp_ntz, v int")
-                         ).write.partitionBy("month").parquet(pending)
-    table.fs.write_text(f"{pending}/_SWAP", '{"replace": ["month=2020-03-01"], "remove": []}')
-    table.create_if_absent()
-    assert _rows(table.rows()) == [("a", T(2020, 3, 5), 9)]
+    ddl = "k string, ts timestamp_ntz, v int"
+    old = [("a", T(2020, 3, 5), 1), ("b", T(2020, 4, 5), 1)]
+    table.overwrite(spark.createDataFrame(old, ddl))
+    batch = spark.createDataFrame([("a", T(2020, 3, 5), 9), ("b", T(2020, 4, 5), 9)], ddl)
+
+    def stop(*_):
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(FileSystem, stopped_at, stop)
+        for change in (lambda: upsert_stored(table, batch, "k"), lambda: table.append(batch, "t"), lambda: table.overwrite(batch)):
+            with pytest.raises(OSError):
+                change()
+            assert _rows(table.rows()) == old
+    before = table.rows()
+    upsert_stored(table, batch, "k")
+    assert _rows(before) == old
+    assert _rows(table.rows()) == _rows(batch)
 
 
 def test_upsert_and_insert_only_are_idempotent(spark):
@@ -194,22 +206,16 @@ def test_seed_and_file_sizes(spark, tmp_path):
     assert len(sizes) == 1 and sizes[0].row_count == 10 and sizes[0].file_size > 0
 
 
-def test_append_once_survives_a_replay_and_an_interrupted_move(spark):
+def test_append_under_a_token_happens_once(spark):
     table = _table(spark)
-    rows = spark.createDataFrame([("a", T(2020, 1, 1), 1), ("b", T(2020, 2, 1), 1)], "k string, ts timestamp_ntz, v int")
-    table.append_once(rows, "batch-1")
-    table.append_once(rows, "batch-1")
+    rows = spark.createDataFrame([("a", T(2020, 1, 1), 1), ("b", None, 1)], "k string, ts timestamp_ntz, v int")
+    assert table.append(rows, "batch-1") == [dt.date(2020, 1, 1), None]
+    assert table.append(rows, "batch-1") is None
     assert table.rows().count() == 2
-    # An interrupted move: the incoming folder and its move list exist, nothing moved yet.
-    incoming = f"{table.path}/_incoming-batch-2"
-    table.with_partition(rows).write.partitionBy("month").parquet(incoming)
-    moves = []
-    for part in sorted(c for c in table.fs.children(incoming) if c.startswith("month=")):
-        for i, name in enumerate(sorted(c for c in table.fs.children(f"{incoming}/{part}") if c.endswith(".parquet"))):
-            moves.append([f"{part}/{name}", f"{part}/batch-2-{i:05d}.parquet"])
-    table.fs.write_text(f"{incoming}/_MOVE", json.dumps(moves))
-    table.append_once(rows.limit(0), "batch-2")
-    assert table.rows().count() == 4
+    assert [r.k for r in table.read_partitions([None]).collect()] == ["b"]
+    table.append(rows)
+    table.append(rows)
+    assert table.rows().count() == 6
 
 
 def test_hot_key_holding_a_third_of_the_rows(spark):
