@@ -9,6 +9,7 @@ table as read back.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -135,6 +136,57 @@ def trip_star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
     return build_star_schema(spark, *_raw(spark, folder), root=root).fact
 
 
+#: Pickups that a development build keeps.
+DEV_WINDOW = ("2019-01-01", "2019-02-01")
+
+
+def build_environment(spark: SparkSession, folder: str, environment: str, root: str) -> DataFrame:
+    """Build every trip model below ``root`` and test it: rows and failed tests per model.
+
+    In environment ``dev`` green and yellow staging keep one month; anything else builds all.
+    """
+    window = DEV_WINDOW if environment == "dev" else None
+    models: dict[str, DataFrame] = {}
+
+    def build(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        models[name] = spark.read.schema(df.schema).parquet(f"{root}/{name}")
+        return models[name]
+
+    green_raw, yellow_raw, zones, payments = _raw(spark, folder)
+    green = build("stg_green_trips", ss.stg_green_trips(green_raw, window))
+    yellow = build("stg_yellow_trips", ss.stg_yellow_trips(yellow_raw, window))
+    build("fhv_trip_staging", fhv_trip_staging(spark, folder))
+    trips = build("trips_deduplicated", ss.trips_deduplicated(build("trips_unioned", ss.trips_unioned(green, yellow)), payments))
+    zones_dim = build("dim_zones", ss.dim_zones(zones))
+    fact = build("fct_trips", ss.fct_trips(trips, zones_dim))
+    vendors_dim = build("dim_vendors", ss.dim_vendors(fact))
+    mart = build("monthly_zone_revenue", ss.monthly_zone_revenue(fact))
+
+    required = ["trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount"]
+    staged = [qc.Check("not_null", "vendor_id"), qc.Check("not_null", "pickup_datetime")]
+    suites = [
+        star_schema_tests(zones_dim, vendors_dim, fact),
+        revenue_mart_tests(mart).withColumn("model", F.lit("monthly_zone_revenue")),
+        qc.run_suite(green, staged, {"model": "stg_green_trips"}),
+        qc.run_suite(yellow, staged, {"model": "stg_yellow_trips"}),
+        qc.run_suite(trips, [qc.Check("unique", "trip_id"), *(qc.Check("not_null", c) for c in required),
+                             qc.Check("accepted_values", "service_type", values=SERVICES)], {"model": "trips_deduplicated"}),
+    ]
+    found = [suite.select("model", F.lit(0).alias("rows"), (F.col("failures") > 0).cast("int").alias("failed")) for suite in suites]
+    found += [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("model"), "rows", F.lit(0).alias("failed"))
+              for name, df in models.items()]
+    return reduce(DataFrame.unionByName, found).groupBy(F.lit(environment).alias("environment"), "model").agg(
+        F.sum("rows").alias("row_count"), F.sum("failed").alias("failed_tests"))
+
+
+def full_and_dev_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Every model built and tested in full and as a one-month development sample."""
+    root = new_run_dir(spark, "environments")
+    return build_environment(spark, folder, "prod", f"{root}/prod").unionByName(
+        build_environment(spark, folder, "dev", f"{root}/dev"))
+
+
 # --- models one at a time ----------------------------------------------------
 
 

@@ -337,10 +337,44 @@ def trips_report_daily(spark: SparkSession, folder: str) -> DataFrame:
     return report_rows(staged_window(spark, folder), *WINDOW, grain="day")
 
 
-def windowed_trip_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole dated run for 2019-2020 into fresh tables; returns the report."""
-    store = run_tables(spark, new_run_dir(spark, "windowed-run"))
-    return windowed_run(spark, landed_trips(spark, folder), tables.payments(spark, folder), *WINDOW, store)
+def windowed_trip_report_run(spark: SparkSession, folder: str, start: str = WINDOW[0], end: str = WINDOW[1],
+                             services: str = "yellow,green", store: str | None = None) -> DataFrame:
+    """The dated run over ``[start, end)`` for the listed services; returns the report.
+
+    ``store`` is the folder of the run's tables, so that later runs add to them; without
+    it they are made anew.
+    """
+    return windowed_run(spark, landed_trips(spark, folder, tuple(services.split(","))), tables.payments(spark, folder),
+                        start, end, run_tables(spark, store or new_run_dir(spark, "windowed-run")))
+
+
+#: What a row must pass before it is staged, as (check, column), in reporting order.
+ROW_CHECKS = [("not_null", "dropoff_datetime"), ("not_null", "pu_location_id"), ("not_null", "do_location_id"),
+              ("not_null", "fare_amount"), ("non_negative", "trip_distance")]
+
+
+def with_failed_checks(raw: DataFrame) -> DataFrame:
+    """Conformed rows with ``failed_checks``, the checks each fails as ``check:column`` joined by commas."""
+    source = {"pu_location_id": "PULocationID", "do_location_id": "DOLocationID"}
+    failed = []
+    for check, name in ROW_CHECKS:
+        column = F.col(source.get(name, name))
+        failed.append(F.when(column.isNull() if check == "not_null" else column < 0, F.lit(f"{check}:{name}")))
+    return raw.withColumn("failed_checks", F.concat_ws(",", *failed))
+
+
+def trip_quarantine_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep rows that fail a check apart, with their reasons; stage and check the others. Returns the former."""
+    root = new_run_dir(spark, "quarantine")
+    checked = with_failed_checks(conformed_all(spark, folder).where(in_window("pickup_datetime", *WINDOW)))
+    checked.where("failed_checks != ''").select(
+        "taxi_type", "pickup_datetime", "dropoff_datetime", F.col("PULocationID").alias("pu_location_id"),
+        F.col("DOLocationID").alias("do_location_id"), "fare_amount", "trip_distance", "total_amount", "extracted_at",
+        "failed_checks").write.parquet(f"{root}/quarantined_trips")
+    staging = staging_table(spark, f"{root}/stg_trips")
+    staging.overwrite(staging_rows(checked.where("failed_checks = ''"), tables.payments(spark, folder), *WINDOW))
+    _require_pass(staging_checks(staging.rows()), "staging", f"{root}/staging_checks")
+    return spark.read.parquet(f"{root}/quarantined_trips")
 
 
 def staging_trips_quality_suite(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,3 +124,17 @@ TRIPS_REPORT_QUALITY_SUITE_SQL = _suite(TRIPS_REPORT_SQL, [
     ("not_null", "pickup_datetime"), ("not_null", "taxi_type"), ("positive", "trip_count"),
     ("row_count_positive", None),
 ])
+
+TRIP_QUARANTINE_RUN_SQL = f"""
+SELECT * FROM (
+  SELECT taxi_type, pickup_datetime, dropoff_datetime, PULocationID AS pu_location_id, DOLocationID AS do_location_id,
+         fare_amount, trip_distance, total_amount, extracted_at,
+         concat_ws(',', CASE WHEN dropoff_datetime IS NULL THEN 'not_null:dropoff_datetime' END,
+                   CASE WHEN PULocationID IS NULL THEN 'not_null:pu_location_id' END,
+                   CASE WHEN DOLocationID IS NULL THEN 'not_null:do_location_id' END,
+                   CASE WHEN fare_amount IS NULL THEN 'not_null:fare_amount' END,
+                   CASE WHEN trip_distance < 0 THEN 'non_negative:trip_distance' END) AS failed_checks
+  FROM ({RAW_TRIP_CONFORM_SQL})
+  WHERE pickup_datetime >= TIMESTAMP '2019-01-01' AND pickup_datetime < TIMESTAMP '2021-01-01')
+WHERE failed_checks <> ''
+"""
