@@ -16,13 +16,12 @@ from meterline.workspace import new_run_dir
 
 
 def external_table(spark: SparkSession, name: str, location: str, glob: str | None = None) -> DataFrame:
-    """Name a set of Parquet files as a table without copying them.
+    """Name a set of Parquet files as a table of this session without copying them.
 
-    Dropping the name later leaves the files alone.
+    The name replaces no stored table, and ends with the session; the files stay.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    options = f"OPTIONS (pathGlobFilter '{glob}')" if glob else ""
-    spark.sql(f"CREATE TABLE {name} USING parquet {options} LOCATION '{location}'")
+    options = f"path '{location}'" + (f", pathGlobFilter '{glob}'" if glob else "")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} USING parquet OPTIONS ({options})")
     return spark.table(name)
 
 
