@@ -264,6 +264,21 @@ def test_licences_come_from_notices_and_the_nearest_folder(spark):
                      "d/e.txt": ("MIT", "LICENSE"), "a/f.txt": ("CC-BY-NC-4.0", None), None: (None, None)}
 
 
+def test_full_licence_texts_and_headers_are_known(spark):
+    full = {name: (licences.TEXTS / f"{name}.txt").read_text("utf-8") for name in ("BSD-3-Clause", "MIT", "GPL-2.0", "GPL-3.0")}
+    header = "".join(f"# {line}\n" for line in (licences.TEXTS / "Apache-2.0.header.txt").read_text("utf-8").splitlines())
+    rows = [(f"{name}/LICENSE", text) for name, text in full.items()]
+    rows += [("x/a.py", header + "\nprint(1)\n" * 500), ("BSD-3-Clause/b.py", "print(2)"), ("y/c.txt", "plain words of the day and more")]
+    found = {r.path: r.licence for r in licences.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {**{f"{name}/LICENSE": name for name in full}, "x/a.py": "Apache-2.0", "BSD-3-Clause/b.py": "BSD-3-Clause", "y/c.txt": None}
+
+
+def test_files_with_the_same_path_keep_their_own_licences(spark):
+    rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/LICENSE", "Licensed under the Apache License, Version 2.0.")]
+    found = licences.file_licences(spark.createDataFrame(rows, "id long, path string, text string")).collect()
+    assert {r.id: r.licence for r in found} == {1: "MIT", 2: "Apache-2.0"}
+
+
 def test_empty_tables_give_no_rows(spark, none):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")
