@@ -255,13 +255,17 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents whose id is the least of their class, all columns kept; rows with that id repeated come once.
+    """One row of each class of near-equal texts, with all columns: that with the least ``doc_id``.
 
-    Rows without an id are kept if their class has no id at all.
+    Classes are found by a key of each row, so ids may be missing or repeated: a row without an
+    id is kept if its class has no id at all, and different texts with one id are all kept.
+    Texts without words link with nothing and stay.
     """
-    kept = similarity_classes(docs).where("component_id = doc_id").select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(bounded_broadcast(stored(kept, "kept-documents")), "doc_id", "left_semi")
-    return named.dropDuplicates(["doc_id"]).select(*docs.columns)
+    keyed = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-documents")
+    classes = similarity_classes(keyed.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
+    kept = keyed.select("__row", "doc_id").join(classes, "__row").groupBy("component_id").agg(first.alias("__row")).select("__row")
+    return keyed.join(bounded_broadcast(stored(kept, "kept-documents")), "__row", "left_semi").select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
