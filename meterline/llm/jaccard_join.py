@@ -1,6 +1,7 @@
-"""Exact similarity join of documents by the Jaccard similarity of their word 4-grams.
+"""Exact similarity join of documents by the Jaccard similarity of their word n-grams.
 
-Documents link when they share at least 85 % of all shingles of the two. The join
+Documents link when they share at least a given percentage, 85 if none is given, of all
+shingles of the two; shingles are four words wide unless told otherwise. The join
 never lists the pairs of a group of copies:
 
 1. Documents with equal sets become one set.
@@ -43,20 +44,20 @@ SEARCH_SIZE = 2_000_000
 LONG_LISTS = 0.05
 
 
-def required(size: np.ndarray | int) -> np.ndarray | int:
+def required(size: np.ndarray | int, percent: int = PERCENT) -> np.ndarray | int:
     """Shingles that a set of this size shares with any linked set."""
-    return -(-PERCENT * size // 100)
+    return -(-percent * size // 100)
 
 
-def least_common_keys(size: int) -> int:
+def least_common_keys(size: int, percent: int = PERCENT) -> int:
     """Keys that a set of this size shares with any linked set."""
-    return min(required(size), 1 + size // SPARE_KEYS)
+    return min(required(size, percent), 1 + size // SPARE_KEYS)
 
 
-def shingle_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
+def shingle_sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles in order."""
     found = words(text_bytes(batch.column("text")))
-    values, at = shingles(found, WIDTH, whole_if_fewer=True)
+    values, at = shingles(found, width, whole_if_fewer=True)
     bounds = np.searchsorted(at, found.bounds)
     return [tallied(values[a:b])[0] for a, b in zip(bounds, bounds[1:])]
 
@@ -69,7 +70,7 @@ SUMMARY = "doc_id long, n_shingles long, set_id long, shingle long, n long"
 LONGS = pa.int64()
 
 
-def summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def summaries(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A row for each document, and rows that count a task's shingles found in several of its documents."""
     def counts(gathered: list[np.ndarray]) -> pa.RecordBatch:
         found, times = tallied(np.concatenate(gathered)) if gathered else (np.empty(0, np.uint64), np.empty(0, np.int64))
@@ -80,7 +81,7 @@ def summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "n_shingles", "set_id", "shingle", "n"]
     gathered: list[np.ndarray] = []
     for batch in blocks(batches):
-        sets = shingle_sets(batch)
+        sets = shingle_sets(batch, width)
         none = pa.nulls(len(sets), LONGS)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(s) for s in sets], LONGS),
@@ -105,7 +106,7 @@ def frequent_shingles(found: DataFrame) -> np.ndarray:
     return np.sort(rows.column("shingle").to_numpy().view(np.uint64))
 
 
-def keys(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def keys(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) -> DataFrame:
     """``shingle, set_id, size``: the keys of each distinct set, rare shingles first."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -113,14 +114,14 @@ def keys(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         seen: set[int] = set()
         for batch in blocks(batches):
             chosen, ids, sizes = [], [], []
-            for members in shingle_sets(batch):
+            for members in shingle_sets(batch, width):
                 if not len(members) or (name := set_id(members)) in seen:
                     continue
                 seen.add(name)
                 size = len(members)
                 place = np.searchsorted(shared.value, members)
                 common = np.append(shared.value, 0)[place] == members if len(shared.value) else np.zeros(size, bool)
-                count = size - required(size) + least_common_keys(size)
+                count = size - required(size, percent) + least_common_keys(size, percent)
                 chosen.append(np.concatenate((members[~common], members[common]))[:count])
                 ids.append(name)
                 sizes.append(size)
@@ -139,13 +140,13 @@ def shared_keys(rows: DataFrame) -> DataFrame:
     return rows.join(ends.where("centre < last").drop("last"), "shingle")
 
 
-def neighbourhoods(rows: DataFrame) -> DataFrame:
+def neighbourhoods(rows: DataFrame, percent: int) -> DataFrame:
     """``centre, i, j, set_id``: where the sets that may have partners meet.
 
     Any two linked sets share a key and so a centre. A neighbourhood with many shingles is
     split into blocks of which each pair meets.
     """
-    enough = F.least(F.ceil(F.col("size") * PERCENT / 100), 1 + F.floor(F.col("size") / SPARE_KEYS))
+    enough = F.least(F.ceil(F.col("size") * percent / 100), 1 + F.floor(F.col("size") / SPARE_KEYS))
     hopeful = rows.groupBy("set_id", "size").agg(F.count_distinct("shingle").alias("n")).where(F.col("n") >= enough)
     members = shared_keys(rows.drop("centre").join(hopeful.select("set_id"), "set_id")).select("centre", "set_id", "size").distinct()
     members = stored(members, "neighbourhoods")
@@ -156,7 +157,7 @@ def neighbourhoods(rows: DataFrame) -> DataFrame:
         "centre", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id")
 
 
-def linked(sets: list[np.ndarray]) -> np.ndarray:
+def linked(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     """For each of some distinct sets, the first set of its group of linked ones (T-occurrence search)."""
     sizes = np.array([len(s) for s in sets])
     values = np.concatenate(sets)
@@ -170,7 +171,7 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
     group = np.arange(len(sets))
     bounds = np.concatenate(([0], np.cumsum(sizes)))
     for i in range(len(sets)):
-        need = int(required(sizes[i]))
+        need = int(required(sizes[i], percent))
         lists = which[bounds[i]:bounds[i + 1]]
         lists = lists[lengths[lists] > 1]
         if len(lists) < need:
@@ -187,14 +188,14 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
             members = postings[first[n]:first[n] + lengths[n]]
             at = np.minimum(np.searchsorted(members, near), len(members) - 1)
             times[near] += members[at] == near
-        partners = near[100 * times[near] >= PERCENT * (sizes[i] + sizes[near] - times[near])]
+        partners = near[100 * times[near] >= percent * (sizes[i] + sizes[near] - times[near])]
         if len(partners):
             joined = np.unique(np.append(group[partners], group[i]))
             group[np.isin(group, joined)] = joined[0]
     return group
 
 
-def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def links(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links within each neighbourhood, as ``a, b`` from a set to the first of its group.
 
     Rows come ordered by neighbourhood; whole neighbourhoods are searched together until they
@@ -202,7 +203,7 @@ def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     def search(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
         ids = np.array(list(sets), np.int64)
-        group = linked(list(sets.values())) if len(sets) > 1 else np.arange(len(sets))
+        group = linked(list(sets.values()), percent) if len(sets) > 1 else np.arange(len(sets))
         moved = group != np.arange(len(sets))
         return pa.RecordBatch.from_arrays([pa.array(ids[moved], LONGS), pa.array(ids[group[moved]], LONGS)], names=["a", "b"])
 
@@ -221,40 +222,41 @@ def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield search(sets)
 
 
-def set_members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def set_members(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Each text's set as bytes."""
     for batch in blocks(batches):
-        sets = shingle_sets(batch)
+        sets = shingle_sets(batch, width)
         yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], LONGS), pa.array([s.tobytes() for s in sets], pa.binary())],
                                          names=["set_id", "members"])
 
 
-def similarity_classes(docs: DataFrame) -> DataFrame:
+def similarity_classes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document of ``docs`` (``doc_id``, ``text``).
 
-    ``component_id`` is the least ``doc_id`` that links lead to, the document itself included.
+    Texts link if they share ``percent`` of their shingles of ``width`` words. ``component_id`` is the least ``doc_id`` that links lead to, the document itself included.
     Null, empty and blank texts have no shingles and link with nothing. Repeated rows are
     copies of each other and each get their row. A null id is never the least one, and a text
     that only rows without an id have links with its exact copies alone. An empty table gives
     no rows; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    found = stored(docs.mapInArrow(summaries, SUMMARY), "shingle-counts")
+    found = stored(docs.mapInArrow(lambda b: summaries(b, width), SUMMARY), "shingle-counts")
     rows = found.where("shingle IS NULL").select("doc_id", "n_shingles", "set_id")
-    meeting = neighbourhoods(stored(shared_keys(keys(docs, frequent_shingles(found))), "shared-keys"))
+    meeting = neighbourhoods(stored(shared_keys(keys(docs, frequent_shingles(found), width, percent)), "shared-keys"), percent)
     meeting = stored(meeting, "meetings")
     wanted = rows.join(meeting.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.join(bounded_broadcast(stored(wanted.select("doc_id"), "searched")), "doc_id", "left_semi")
-    members = texts.select("text").mapInArrow(set_members, "set_id long, members binary")
+    members = texts.select("text").mapInArrow(lambda b: set_members(b, width), "set_id long, members binary")
     place = ["centre", "i", "j"]
-    edges = meeting.join(members, "set_id").repartition(*place).sortWithinPartitions(*place).mapInArrow(links, "a long, b long")
+    met = meeting.join(members, "set_id").repartition(*place).sortWithinPartitions(*place)
+    edges = met.mapInArrow(lambda b: links(b, percent), "a long, b long")
     roots = components(edges).withColumnRenamed("node", "set_id")
     rows = rows.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = rows.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("least"))
     return rows.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """One row of each class of near-equal texts, with all columns: that with the least ``doc_id``.
 
     Classes are found by a key of each row, so ids may be missing or repeated: a row without an
@@ -262,7 +264,8 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Texts without words link with nothing and stay.
     """
     keyed = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-documents")
-    classes = similarity_classes(keyed.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    classes = similarity_classes(keyed.select(F.col("__row").alias("doc_id"), "text"), width, percent).select(
+        F.col("doc_id").alias("__row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
     kept = keyed.select("__row", "doc_id").join(classes, "__row").groupBy("component_id").agg(first.alias("__row")).select("__row")
     return keyed.join(bounded_broadcast(stored(kept, "kept-documents")), "__row", "left_semi").select(*docs.columns)

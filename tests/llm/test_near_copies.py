@@ -1,5 +1,6 @@
 """Which of several near-equal texts stay."""
 
+import corpus_pipeline
 from meterline.llm import jaccard_join
 
 
@@ -12,3 +13,11 @@ def test_rows_without_or_with_repeated_ids_stay_if_their_texts_differ(spark):
     rows = [(None, one), (None, two), (None, two), (5, three), (5, " ".join(numbered(3000))), (4, three), (None, three)]
     kept = jaccard_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(None, one), (None, two), (4, three), rows[4]], key=str)
+
+
+def test_training_data_keeps_one_of_two_texts_with_two_words_changed(spark):
+    text = numbered(0)
+    changed = [*text[:30], "other", *text[31:70], "another", *text[71:]]
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+    assert jaccard_join.one_of_each(docs).count() == 2
