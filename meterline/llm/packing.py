@@ -43,6 +43,8 @@ REMEMBERED = 1_000_000
 PIECE_FIELDS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: How the vocabulary parts text before merging bytes.
 PARTS = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: The vocabulary's marker between texts, one id wherever it is written out, and that id.
+MARKER, MARKER_ID = "<|endoftext|>", 50256
 SPACE_RUN = re.compile(r"\s\s")
 
 
@@ -72,7 +74,7 @@ class Encoder:
 
     A single space or line feed between two other characters always begins a new part of the
     text, so words can be encoded, and remembered, one by one. Texts with runs of white space
-    are encoded whole.
+    are encoded whole. The marker between texts parts a text in any case.
     """
 
     def __init__(self, folder: str) -> None:
@@ -80,10 +82,14 @@ class Encoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.whole = tiktoken.Encoding("byte_bpe_50k", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.first, self.spaced = Remembered(self.whole, ""), Remembered(self.whole, " ")
-        self.line_feed = id_bytes(self.whole("\n"))
+        self.line_feed, self.marker = id_bytes(self.whole("\n")), id_bytes([MARKER_ID])
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
+        return self.marker.join(map(self.part_ids, text.split(MARKER)))
+
+    def part_ids(self, text: str) -> bytes:
+        """The ids of a text without markers."""
         if SPACE_RUN.search(text):
             return id_bytes(self.whole(text))
         lines = []

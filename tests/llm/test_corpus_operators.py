@@ -218,7 +218,7 @@ def test_token_ids_equal_the_tokenizer():
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer, encoder = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), packing.Encoder(folder)
     rng = random.Random(7)
-    pieces = ["the", " ", "\n", "  ", "'s", "don't", "123", "é", ".", "!!", "\t", "　", " 's", "\n\n", "漢字", "́", "½", "\x1c"]
+    pieces = ["the", " ", "\n", "  ", "'s", "don't", "123", "é", ".", "!!", "\t", "　", " 's", "\n\n", "漢字", "́", "½", "\x1c", "<|endoftext|>", "<|endof"]
     for _ in range(3000):
         text = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 9)))
         assert encoder.ids(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
