@@ -2,8 +2,10 @@
 
 Words are compared without case and punctuation, five at a time. Windows of a document
 that are as long as a benchmark item and share a shingle with it get a 64-bit SimHash.
-Of two fingerprints that differ in at most 15 bits, one of 16 blocks is equal, so joins
+Of two fingerprints that differ in at most 31 bits, one of 32 blocks is equal, so joins
 on the blocks find every such pair; the similarity of the weighted shingle sets decides.
+Unrelated fingerprints differ in 32 bits on average, so similar ones are practically never
+further apart than that.
 All of it is DataFrame operations.
 """
 
@@ -18,7 +20,7 @@ from meterline.operators.joins import bounded_broadcast
 
 WIDTH = 5
 LEAST_SIMILARITY = 0.8
-BITS, BLOCKS = 64, 16
+BITS, BLOCKS = 64, 32
 RADIUS = BLOCKS - 1
 SPACES = "\n\t\r\v\f"
 PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "“”‘’«»„…–—"
@@ -88,10 +90,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     in_items = placed.select("item_id", "n_words", "shingle").distinct().join(weights, "shingle")
 
     ours = with_blocks(fingerprints(in_windows, WINDOW))
-    theirs = with_blocks(fingerprints(in_items, ["item_id", "n_words"])).select(
+    theirs = with_blocks(stored(fingerprints(in_items, ["item_id", "n_words"]), "item-fingerprints")).select(
         "item_id", "n_words", "block", "part", F.col("fingerprint").alias("item_fingerprint"), F.col("total").alias("item_total"))
     apart = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    near = ours.join(theirs, ["n_words", "block", "part"]).where(apart <= RADIUS).select(
+    near = ours.join(bounded_broadcast(theirs), ["n_words", "block", "part"]).where(apart <= RADIUS).select(
         *WINDOW, "item_id", "total", "item_total").distinct()
     shared = near.join(in_windows, WINDOW).join(in_items.select("item_id", "shingle"), ["item_id", "shingle"]).groupBy(
         *WINDOW, "item_id", "total", "item_total").agg(F.sum("weight").alias("shared"))
