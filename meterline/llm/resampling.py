@@ -87,7 +87,7 @@ def features(block: TextBlock, buckets: int, longest: int) -> Features:
     count = np.diff(bounds)
     text = np.repeat(np.arange(len(count)), count)
     runs = crc_after(np.zeros(len(starts), np.uint32), data, starts, ends)
-    found, owners = [runs], [text]
+    found, owners = [runs.copy()], [text]
     for width in range(1, longest):
         first = np.flatnonzero(text[:-width] == text[width:])
         spaced = crc_after(runs[first], np.array([0x20]), np.zeros(len(first), int), np.ones(len(first), int))
