@@ -27,8 +27,8 @@ from meterline.operators.joins import bounded_broadcast
 WEIGHTS = (5, 2, 1)
 #: Size of the mix as a percentage of the corpus, and the most that a source may give as a multiple of its size.
 PERCENT, MOST_TIMES = 150, 2
-#: Words in a block, and about how many words a shard holds.
-BLOCK_WORDS, SHARD_WORDS = 8, 1 << 22
+#: Words in a block, and about how many documents a shard holds.
+BLOCK_WORDS, SHARD_DOCUMENTS = 8, 1 << 13
 SEED = 13
 #: A word is a run of characters other than white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -60,7 +60,7 @@ def apportioned(parties: DataFrame, group: list[str], claim: str, seats: str) ->
 
 
 def targets(sources: DataFrame, weights: tuple[int, ...], percent: int, most_times: int) -> DataFrame:
-    """``sources`` (``source, source_size``) with its place ``party`` and its ``target`` number of words.
+    """``sources`` (with ``source, source_size``) with its place ``party`` and its ``target`` number of words.
 
     Sources fill up in order of how soon their weight brings them to their limit; what the full
     ones leave is shared by weight among the others.
@@ -74,11 +74,11 @@ def targets(sources: DataFrame, weights: tuple[int, ...], percent: int, most_tim
     wanted = F.sum("source_size").over(Window.partitionBy()) * percent / 100
     level = (wanted - earlier) / F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
     filled = limited.withColumn("level", level).withColumn("level", F.max("level").over(Window.partitionBy()))
-    return filled.select("source", "source_size", "party", F.least("most", F.col("level") * F.col("weight")).alias("target"))
+    return filled.select(*sources.columns, "party", F.least("most", F.col("level") * F.col("weight")).alias("target"))
 
 
 def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, percent: int = PERCENT, most_times: int = MOST_TIMES,
-          block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = SEED) -> DataFrame:
+          block_words: int = BLOCK_WORDS, shard_documents: int = SHARD_DOCUMENTS, seed: int = SEED) -> DataFrame:
     """``doc_id, size, source_size, target, taken`` of every document of ``docs`` (``doc_id, text, source``).
 
     ``taken`` is the number of words that the mix takes from the document, repeats counted:
@@ -90,10 +90,10 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, percent: int = PE
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     rows = stored(docs.select(F.col("doc_id").cast("long"), "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot")), "sizes")
-    sources = stored(targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, percent, most_times), "targets")
+    sources = stored(targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")), weights, percent, most_times), "targets")
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")
     sources = stored(apportioned(sources.withColumn("blocks", blocks), [], "target", "blocks").withColumnRenamed("party", "number"), "source-quotas")
-    shard = F.pmod("lot", F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1)))
+    shard = F.pmod("lot", F.ceil(F.col("documents") / shard_documents))
     small = bounded_broadcast(sources.withColumnRenamed("source", "name"))
     placed = rows.join(small, F.col("source").eqNullSafe(F.col("name"))).withColumn("shard", shard)
     shards = placed.groupBy("number", F.col("shard").alias("party")).agg(F.sum("size").alias("shard_size"), F.first("quota").alias("blocks"))

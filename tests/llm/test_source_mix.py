@@ -48,7 +48,7 @@ def test_targets_are_met_and_limits_kept(spark):
     rows = [(i, "\t".join(["wörd"] * rng.randint(0, 90)), rng.choice(names), 0.1) for i in range(600)]
     rows += [(700, None, "b", None), (701, "", None, None), (702, "one two " * 30_000, "a", None), (703, "x y", "tiny", None), rows[3], rows[3], (None, "no id here", "a", None)]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
-    got = source_mix.mixed(docs, shard_words=2_000).collect()
+    got = source_mix.mixed(docs, shard_documents=40).collect()
     assert len(got) == len(rows)
     size = {(i, s): len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t, s, _ in rows}
     order = sorted({s for _, _, s, _ in rows}, key=lambda s: (s is None, (s or "").encode()))
@@ -61,7 +61,7 @@ def test_targets_are_met_and_limits_kept(spark):
         assert all(r.target == pytest.approx(target) for r in mine)
         assert abs(sum(r.taken for r in mine) - target) <= 2 * source_mix.BLOCK_WORDS
         assert all(r["size"] == size[r.doc_id, name] and 0 <= r.taken <= 2 * r["size"] for r in mine)
-    again = source_mix.mixed(docs.repartition(7), shard_words=2_000).collect()
+    again = source_mix.mixed(docs.repartition(7), shard_documents=40).collect()
     assert sorted(map(repr, got)) == sorted(map(repr, again))
 
 
