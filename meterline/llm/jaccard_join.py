@@ -5,8 +5,9 @@ shingles of the two; shingles are four words wide unless told otherwise. The joi
 never lists the pairs of a group of copies:
 
 1. Documents with equal sets become one set.
-2. A set's rarest shingles are its keys. Two linked sets share at least a known number
-   of keys, so sets with fewer shared keys than that have no partner and drop out.
+2. A set's rarest shingles are its keys; how rare one is follows from how common its words
+   are, which a table of fixed size tells. Two linked sets share at least a known number of
+   keys, so sets with fewer shared keys than that have no partner and drop out.
 3. The rest meet in neighbourhoods around the least set of each shared key. There a
    T-occurrence search finds, for each set, those it shares enough shingles with: short
    inverted lists are merged by counting, and the longest ones are only probed for sets
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from meterline import tables
 from meterline.llm.components import components
 from meterline.llm.storage import stored
-from meterline.llm.textblocks import blocks, shingles, tallied, text_bytes, words
+from meterline.llm.textblocks import Words, blocks, shingles, tallied, text_bytes, words
 from meterline.operators.joins import bounded_broadcast
 
 WIDTH = 4
@@ -38,6 +39,8 @@ SPARE_KEYS = 20
 COUNTED_AT_ONCE = 4_000_000
 #: Frequent shingles are those in at least one of so many documents; at most this many times the mean set size exist.
 FREQUENT_SHARE = 2_000
+#: Words are counted in so many cells. A task reports the cells in which it counted at least this many.
+WORD_CELLS, LEAST_REPORTED = 1 << 20, 8
 #: Shingles searched together; larger neighbourhoods are split into pairs of blocks.
 SEARCH_SIZE = 2_000_000
 #: Longest lists set aside in a search, as a share of the required overlap.
@@ -66,31 +69,50 @@ def set_id(members: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(members.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-SUMMARY = "doc_id long, n_shingles long, set_id long, shingle long, n long"
+SUMMARY = "doc_id long, n_shingles long, set_id long, shingle long, cell long, n long"
 LONGS = pa.int64()
 
 
 def summaries(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """A row for each document, and rows that count a task's shingles found in several of its documents."""
+    """A row for each document, and rows that count a task's shingles found in several of its documents, and its words."""
+    names = ["doc_id", "n_shingles", "set_id", "shingle", "cell", "n"]
+
+    def rows(**columns: pa.Array) -> pa.RecordBatch:
+        count = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([columns.get(c, pa.nulls(count, LONGS)) for c in names], names=names)
+
     def counts(gathered: list[np.ndarray]) -> pa.RecordBatch:
-        found, times = tallied(np.concatenate(gathered)) if gathered else (np.empty(0, np.uint64), np.empty(0, np.int64))
+        found, times = tallied(np.concatenate(gathered))
         often = times > 2
-        none = pa.nulls(int(often.sum()), LONGS)
-        return pa.RecordBatch.from_arrays([none, none, none, pa.array(found[often].view(np.int64)), pa.array(times[often])], names=names)
+        return rows(shingle=pa.array(found[often].view(np.int64)), n=pa.array(times[often]))
 
-    names = ["doc_id", "n_shingles", "set_id", "shingle", "n"]
-    gathered: list[np.ndarray] = []
+    gathered: list[np.ndarray] = [np.empty(0, np.uint64)]
+    cells = np.zeros(WORD_CELLS, np.int64)
     for batch in blocks(batches):
         sets = shingle_sets(batch, width)
-        none = pa.nulls(len(sets), LONGS)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(s) for s in sets], LONGS),
-             pa.array([set_id(s) if len(s) else None for s in sets], LONGS), none, none], names=names)
+        yield rows(doc_id=batch.column("doc_id"), n_shingles=pa.array([len(s) for s in sets], LONGS),
+                   set_id=pa.array([set_id(s) if len(s) else None for s in sets], LONGS))
+        cells += np.bincount(cell_of(words(text_bytes(batch.column("text")))), minlength=WORD_CELLS)
         gathered += sets
         if sum(map(len, gathered)) >= COUNTED_AT_ONCE:
             yield counts(gathered)
-            gathered = []
+            gathered = gathered[:1]
     yield counts(gathered)
+    often = np.flatnonzero(cells >= LEAST_REPORTED)
+    yield rows(cell=pa.array(often, LONGS), n=pa.array(cells[often]))
+
+
+def cell_of(found: Words) -> np.ndarray:
+    """The cell in which each word is counted."""
+    return (found.hashes % np.uint64(WORD_CELLS)).astype(np.int64)
+
+
+def commonness(found: DataFrame) -> np.ndarray:
+    """The binary logarithm of each cell's word count, rounded down; 0 for words that no task found common."""
+    rows = found.where("cell IS NOT NULL").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(WORD_CELLS, np.uint8)
+    common[rows.column("cell").to_numpy()] = np.log2(rows.column("n").to_numpy())
+    return common
 
 
 def frequent_shingles(found: DataFrame) -> np.ndarray:
@@ -100,29 +122,42 @@ def frequent_shingles(found: DataFrame) -> np.ndarray:
     each document has its set size of them at most, their number is bounded by the mean set
     size times ``FREQUENT_SHARE``.
     """
-    total = found.where("shingle IS NULL").count()
+    total = found.where("n IS NULL").count()
     often = found.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("n").alias("n"))
     rows = often.where(F.col("n") >= max(8, total / FREQUENT_SHARE)).select("shingle").toArrow()
     return np.sort(rows.column("shingle").to_numpy().view(np.uint64))
 
 
-def keys(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) -> DataFrame:
+def ordered_sets(batch: pa.RecordBatch, width: int, common: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct shingles in order, and their positions in order of how common their words are."""
+    found = words(text_bytes(batch.column("text")))
+    values, at = shingles(found, width, whole_if_fewer=True)
+    sums = np.concatenate(([0], np.cumsum(common[cell_of(found)], dtype=np.int64)))
+    rarity = sums[np.minimum(at + width, np.repeat(found.bounds[1:], found.counts)[at])] - sums[at]
+    bounds = np.searchsorted(at, found.bounds)
+    for a, b in zip(bounds, bounds[1:]):
+        members, first = np.unique(values[a:b], return_index=True)
+        yield members, np.argsort(rarity[a:b][first], kind="stable")
+
+
+def keys(docs: DataFrame, frequent: np.ndarray, common: np.ndarray, width: int, percent: int) -> DataFrame:
     """``shingle, set_id, size``: the keys of each distinct set, rare shingles first."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, common))
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, common = shared.value
         seen: set[int] = set()
         for batch in blocks(batches):
             chosen, ids, sizes = [], [], []
-            for members in shingle_sets(batch, width):
+            for members, order in ordered_sets(batch, width, common):
                 if not len(members) or (name := set_id(members)) in seen:
                     continue
                 seen.add(name)
                 size = len(members)
-                place = np.searchsorted(shared.value, members)
-                common = np.append(shared.value, 0)[place] == members if len(shared.value) else np.zeros(size, bool)
+                members = members[order]
+                often = np.append(frequent, 0)[np.searchsorted(frequent, members)] == members if len(frequent) else np.zeros(size, bool)
                 count = size - required(size, percent) + least_common_keys(size, percent)
-                chosen.append(np.concatenate((members[~common], members[common]))[:count])
+                chosen.append(np.concatenate((members[~often], members[often]))[:count])
                 ids.append(name)
                 sizes.append(size)
             if chosen:
@@ -241,8 +276,9 @@ def similarity_classes(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found = stored(docs.mapInArrow(lambda b: summaries(b, width), SUMMARY), "shingle-counts")
-    rows = found.where("shingle IS NULL").select("doc_id", "n_shingles", "set_id")
-    meeting = neighbourhoods(stored(shared_keys(keys(docs, frequent_shingles(found), width, percent)), "shared-keys"), percent)
+    rows = found.where("n IS NULL").select("doc_id", "n_shingles", "set_id")
+    chosen = keys(docs, frequent_shingles(found), commonness(found), width, percent)
+    meeting = neighbourhoods(stored(shared_keys(chosen), "shared-keys"), percent)
     meeting = stored(meeting, "meetings")
     wanted = rows.join(meeting.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.join(bounded_broadcast(stored(wanted.select("doc_id"), "searched")), "doc_id", "left_semi")

@@ -113,14 +113,16 @@ class Model(NamedTuple):
         return 1 - (1 - self.leak) * np.exp(np.minimum(innocent, 0)), each
 
 
-def sentence_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each sampled text's word buckets, with a row of -1 before every sentence."""
-    for batch in blocks(batches):
-        found = sentences(text_bytes(batch.column("text")))
-        marked = np.insert(found.buckets, found.starts, -1, axis=0)
-        ends = np.append(found.starts, len(found.buckets))[found.bounds] + found.bounds
-        lists = pa.ListArray.from_arrays(pa.array(ends * KINDS, pa.int32()), pa.array(marked.ravel(), pa.int32()))
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), batch.column("share"), lists], names=["toxic", "share", "words"])
+def gathered(batches: Iterable[pa.RecordBatch]) -> Sentences:
+    """The sentences of several batches as those of one; their spans are left out."""
+    parts = [sentences(text_bytes(batch.column("text"))) for batch in blocks(batches)]
+    starts, bounds, words_before, sentences_before = [], [np.zeros(1, np.int64)], 0, 0
+    for part in parts:
+        starts.append(part.starts + words_before)
+        bounds.append(part.bounds[1:] + sentences_before)
+        words_before += len(part.buckets)
+        sentences_before += len(part.starts)
+    return Sentences(np.concatenate([p.buckets for p in parts]), np.concatenate(starts), np.concatenate(bounds), np.empty((0, 2)))
 
 
 def fitted(toxic: np.ndarray, emphasis: np.ndarray, found: Sentences) -> Model:
@@ -131,23 +133,28 @@ def fitted(toxic: np.ndarray, emphasis: np.ndarray, found: Sentences) -> Model:
     rate = float((toxic * emphasis).sum() / max(emphasis.sum(), 1e-9)) if len(toxic) else 0.0
     if not 0 < rate < 1 or not len(found.starts):
         return Model(np.zeros(BUCKETS + 1, np.float32), -20.0, min(max(rate, 0.0), 1.0))
-    sentence_of_word = np.repeat(np.arange(len(found.starts)), np.diff(found.starts, append=len(found.buckets)))
-    text_of_sentence = np.repeat(np.arange(len(toxic)), np.diff(found.bounds))
-    text_of_word = text_of_sentence[sentence_of_word]
+    words_in = np.diff(found.starts, append=len(found.buckets))
+    sentence_of_word = np.repeat(np.arange(len(found.starts), dtype=np.int32), words_in)
+    text_of_sentence = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(found.bounds))
     times = np.zeros((2, BUCKETS + 1))
     for kind in range(KINDS):
-        once, _ = tallied(text_of_word.astype(np.int64) * (BUCKETS + 1) + found.buckets[:, kind])
-        for label in (0, 1):
-            chosen = once[toxic[once // (BUCKETS + 1)] == label]
-            times[label] += np.bincount(chosen % (BUCKETS + 1), minlength=BUCKETS + 1)
+        once, _ = tallied(text_of_sentence[sentence_of_word].astype(np.int64) * (BUCKETS + 1) + found.buckets[:, kind])
+        label = toxic[once // (BUCKETS + 1)]
+        for value in (0, 1):
+            times[value] += np.bincount(once[label == value] % (BUCKETS + 1), minlength=BUCKETS + 1)
     texts = np.bincount(toxic, minlength=2)
     telling = times[1] * texts[0] >= LEAST_LIFT * times[0] * texts[1]
     telling[BUCKETS] = False
     kept = np.flatnonzero(telling & (times.sum(axis=0) >= LEAST_DOCUMENTS))
-    column = np.full(BUCKETS + 1, -1)
-    column[kept] = np.arange(len(kept))
-    at, kind = np.nonzero(column[found.buckets] >= 0)
-    column, sentence = column[found.buckets[at, kind]], sentence_of_word[at]
+    column_of = np.full(BUCKETS + 1, -1, np.int32)
+    column_of[kept] = np.arange(len(kept))
+    columns, owners = [], []
+    for kind in range(KINDS):
+        column = column_of[found.buckets[:, kind]]
+        columns.append(column[column >= 0])
+        owners.append(sentence_of_word[column >= 0])
+    column, sentence = np.concatenate(columns), np.concatenate(owners)
+    del columns, owners, sentence_of_word
     state = np.concatenate((np.zeros(len(kept)), [-6.0, np.log(rate / 2 / (1 - rate / 2))]))
     mean, square = np.zeros_like(state), np.zeros_like(state)
     share = emphasis / emphasis.sum()
@@ -173,15 +180,13 @@ def trained(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit from ``labels`` (``doc_id, toxic``) on a bounded sample of the labelled texts of ``docs``."""
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     rows = docs.select("doc_id", "text").join(bounded_broadcast(known), "doc_id")
-    sample = within_budget(rows, "toxic", SAMPLE_CHARACTERS).select("toxic", "share", "text").mapInArrow(
-        sentence_buckets, "toxic int, share double, words array<int>").toArrow().combine_chunks()
+    sample = within_budget(rows, "toxic", SAMPLE_CHARACTERS).select("toxic", "share", "text").toArrow()
     if not sample.num_rows:
         return Model(np.zeros(BUCKETS + 1, np.float32), -20.0, 0.0)
-    lists = sample.column("words").combine_chunks()
-    marked, offsets = lists.values.to_numpy().reshape(-1, KINDS), lists.offsets.to_numpy() // KINDS
-    marks = np.flatnonzero(marked[:, 0] < 0)
-    found = Sentences(marked[marked[:, 0] >= 0], marks - np.arange(len(marks)), np.searchsorted(marks, offsets), np.empty((0, 2)))
-    return fitted(sample.column("toxic").to_numpy(), 1 / sample.column("share").to_numpy(), found)
+    toxic, emphasis = sample.column("toxic").to_numpy(), 1 / sample.column("share").to_numpy()
+    found = gathered(sample.to_batches())
+    del sample
+    return fitted(toxic, emphasis, found)
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
