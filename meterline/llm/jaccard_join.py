@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,8 @@ COUNTED_AT_ONCE = 4_000_000
 FREQUENT_SHARE = 2_000
 #: Words are counted in so many cells. A task reports the cells in which it counted at least this many.
 WORD_CELLS, LEAST_REPORTED = 1 << 20, 8
+#: Bits of the table that tells tasks which keys several sets may have; a full one only lets more keys pass.
+MARKS = 1 << 27
 #: Shingles searched together; larger neighbourhoods are split into pairs of blocks.
 SEARCH_SIZE = 2_000_000
 #: Longest lists set aside in a search, as a share of the required overlap.
@@ -140,12 +143,35 @@ def ordered_sets(batch: pa.RecordBatch, width: int, common: np.ndarray) -> Itera
         yield members, np.argsort(rarity[a:b][first], kind="stable")
 
 
-def keys(docs: DataFrame, frequent: np.ndarray, common: np.ndarray, width: int, percent: int) -> DataFrame:
-    """``shingle, set_id, size``: the keys of each distinct set, rare shingles first."""
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, common))
+class Rarity(NamedTuple):
+    """What orders shingles: those known to be frequent come last, the others by how common their words are."""
+
+    frequent: np.ndarray
+    common: np.ndarray
+
+
+def marks(shingles: DataFrame) -> np.ndarray:
+    """A table of ``MARKS`` bits, packed in bytes, with a bit set for each of ``shingles``."""
+    place = F.pmod("shingle", F.lit(MARKS))
+    bits = F.expr("bit_or(shiftleft(1L, bit))")
+    rows = shingles.select(F.floor(place / 64).alias("word"), (place % 64).cast("int").alias("bit")).groupBy("word").agg(bits.alias("bits")).toArrow()
+    table = np.zeros(MARKS // 64, np.int64)
+    table[rows.column("word").to_numpy()] = rows.column("bits").to_numpy()
+    return table.view(np.uint8)
+
+
+def marked(table: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Whether each shingle's bit is set."""
+    place = shingles % np.uint64(8 * len(table))
+    return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def keys(docs: DataFrame, rarity: Rarity, width: int, percent: int, table: np.ndarray | None = None) -> DataFrame:
+    """``shingle, set_id, size``: the keys of each distinct set, rare shingles first; with a ``table``, those it marks."""
+    shared = docs.sparkSession.sparkContext.broadcast((*rarity, table))
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, common = shared.value
+        frequent, common, table = shared.value
         seen: set[int] = set()
         for batch in blocks(batches):
             chosen, ids, sizes = [], [], []
@@ -157,7 +183,8 @@ def keys(docs: DataFrame, frequent: np.ndarray, common: np.ndarray, width: int,
                 members = members[order]
                 often = np.append(frequent, 0)[np.searchsorted(frequent, members)] == members if len(frequent) else np.zeros(size, bool)
                 count = size - required(size, percent) + least_common_keys(size, percent)
-                chosen.append(np.concatenate((members[~often], members[often]))[:count])
+                picked = np.concatenate((members[~often], members[often]))[:count]
+                chosen.append(picked if table is None else picked[marked(table, picked)])
                 ids.append(name)
                 sizes.append(size)
             if chosen:
@@ -169,10 +196,10 @@ def keys(docs: DataFrame, frequent: np.ndarray, common: np.ndarray, width: int,
     return docs.select("text").mapInArrow(choose, "shingle long, set_id long, size long")
 
 
-def shared_keys(rows: DataFrame) -> DataFrame:
+def shared_shingles(rows: DataFrame) -> DataFrame:
     """The keys that more than one set has, with the least of these sets as ``centre``."""
     ends = rows.groupBy("shingle").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last"))
-    return rows.join(ends.where("centre < last").drop("last"), "shingle")
+    return ends.where("centre < last").drop("last")
 
 
 def neighbourhoods(rows: DataFrame, percent: int) -> DataFrame:
@@ -183,7 +210,8 @@ def neighbourhoods(rows: DataFrame, percent: int) -> DataFrame:
     """
     enough = F.least(F.ceil(F.col("size") * percent / 100), 1 + F.floor(F.col("size") / SPARE_KEYS))
     hopeful = rows.groupBy("set_id", "size").agg(F.count_distinct("shingle").alias("n")).where(F.col("n") >= enough)
-    members = shared_keys(rows.drop("centre").join(hopeful.select("set_id"), "set_id")).select("centre", "set_id", "size").distinct()
+    rows = rows.join(hopeful.select("set_id"), "set_id")
+    members = rows.join(shared_shingles(rows), "shingle").select("centre", "set_id", "size").distinct()
     members = stored(members, "neighbourhoods")
     extent = members.groupBy("centre").agg(F.ceil(F.sum("size") / SEARCH_SIZE).alias("parts"))
     own = F.pmod(F.xxhash64("set_id"), F.col("parts"))
@@ -277,8 +305,9 @@ def similarity_classes(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found = stored(docs.mapInArrow(lambda b: summaries(b, width), SUMMARY), "shingle-counts")
     rows = found.where("n IS NULL").select("doc_id", "n_shingles", "set_id")
-    chosen = keys(docs, frequent_shingles(found), commonness(found), width, percent)
-    meeting = neighbourhoods(stored(shared_keys(chosen), "shared-keys"), percent)
+    rarity = Rarity(frequent_shingles(found), commonness(found))
+    common = stored(shared_shingles(keys(docs, rarity, width, percent)).select("shingle"), "shared-shingles")
+    meeting = neighbourhoods(stored(keys(docs, rarity, width, percent, marks(common)).join(common, "shingle"), "shared-keys"), percent)
     meeting = stored(meeting, "meetings")
     wanted = rows.join(meeting.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.join(bounded_broadcast(stored(wanted.select("doc_id"), "searched")), "doc_id", "left_semi")
