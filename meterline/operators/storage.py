@@ -1,27 +1,31 @@
-"""Parquet tables partitioned by one column, whose changes appear all at once.
-
-Every write goes to a new folder inside the table. A snapshot, a small file that
-lists the folders of each partition, then makes it visible with one rename. A
-reader follows the latest snapshot, so it sees the table before a change or after
-it, also when the writer is stopped halfway; what a stopped writer left is never
-read. Folders that later snapshots no longer name stay on disk for readers that
-still use them. One writer per table is assumed.
+"""Parquet tables partitioned by month, written by Spark alone.
+
+A month is replaced through Spark's dynamic partition overwrite: the new files are
+complete before the old month goes. A table that many loads add to is also partitioned by
+the load, so that a load that was stopped, or runs again for another reason, replaces its
+own rows and nobody else's. A writer stopped while its months are moved into place must run
+again. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def create_if_absent(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The typed Parquet table at ``path``; an empty one is created first if there is none."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 class FileSystem:
     """The Hadoop file system of the session, for listing, renaming and markers."""
 
@@ -78,155 +82,101 @@ class FileSystem:
         return "\n".join(lines)
 
 
-def _partition_text(value) -> str:
-    if value is None:
-        return NULL_PARTITION
-    if isinstance(value, (dt.date, dt.datetime)):
-        return value.isoformat()
-    return str(value)
-
-
-SNAPSHOTS = "_snapshots"
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """What a table holds: the folders of each partition, and the tokens of the writes published so far."""
-
-    number: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    tokens: list[str] = field(default_factory=list)
-
-
 @dataclass
 class PartitionedTable:
-    """A Parquet table partitioned by ``partition_col``, derived from the rows by ``partition_expr``."""
+    """A Parquet table partitioned by ``partition_col``, derived from the rows by ``partition_expr``.
+
+    With ``by_load``, it is further partitioned by ``load``, the name of the load that brought a row.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_col: str
-    partition_expr: object  # Column computed from the data columns
+    partition_expr: Column
     partition_type: str = "date"
+    by_load: bool = False
 
     @property
     def fs(self) -> FileSystem:
         return FileSystem(self.spark)
 
     def full_schema(self) -> StructType:
-        part = StructType.fromDDL(f"{self.partition_col} {self.partition_type}").fields[0]
-        return StructType(list(self.schema.fields) + [StructField(part.name, part.dataType)])
-
-    def snapshot(self) -> Snapshot:
-        """The latest published snapshot; an empty one for a table that has none."""
-        names = [n for n in self.fs.children(f"{self.path}/{SNAPSHOTS}") if n.endswith(".json")]
-        return Snapshot(**json.loads(self.fs.read_text(f"{self.path}/{SNAPSHOTS}/{max(names)}"))) if names else Snapshot()
-
-    def _publish(self, before: Snapshot, folders: dict[str, list[str]], tokens: list[str]) -> None:
-        """Make ``folders`` the table's contents with one rename."""
-        after = Snapshot(before.number + 1, folders, tokens)
-        name = f"{self.path}/{SNAPSHOTS}/{after.number:012d}"
-        if self.fs.exists(f"{name}.json"):
-            raise OSError(f"another writer changed {self.path} in the meantime")
-        draft = f"{name}.{uuid.uuid4().hex[:12]}"
-        self.fs.write_text(draft, json.dumps(asdict(after)))
-        self.fs.rename(draft, f"{name}.json")
-
-    def _write(self, df: DataFrame) -> dict[str, list[str]]:
-        """Write ``df`` to a new folder that no snapshot names yet; returns its partitions' folders.
+        part = StructType.fromDDL(f"{self.partition_col} {self.partition_type}").fields
+        return StructType(list(self.schema.fields) + part + [StructField("load", StringType())] * self.by_load)
+
+    def _write(self, df: DataFrame, overwrite: str) -> None:
+        """Write ``df`` over the partitions it has rows for (``dynamic``) or over the whole table (``static``).
 
         With adaptive execution the rebalance splits a partition that holds a
         large share of the rows into several tasks and merges small ones, so
         files stay near the advisory size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``)
         at any scale instead of one file per partition per producing task.
         """
-        folder = f"written=w{uuid.uuid4().hex[:12]}"
-        (self.with_partition(df).hint("rebalance", self.partition_col).sortWithinPartitions(self.partition_col)
-         .write.partitionBy(self.partition_col).parquet(f"{self.path}/{folder}"))
-        parts = [c for c in self.fs.children(f"{self.path}/{folder}") if c.startswith(f"{self.partition_col}=")]
-        return {part: [f"{folder}/{part}"] for part in sorted(parts)}
-
-    def _rows_of(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self.full_schema())
-        reader = self.spark.read.schema(self.full_schema()).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{f}" for f in folders)).select(*self.full_schema().fieldNames())
+        parts = [self.partition_col] + ["load"] * self.by_load
+        (df.hint("rebalance", self.partition_col).sortWithinPartitions(self.partition_col)
+         .write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(*parts).parquet(self.path))
 
     def read(self) -> DataFrame:
-        """All rows with the partition column; the data columns keep the declared order."""
-        return self._rows_of([f for some in self.snapshot().folders.values() for f in some])
+        """All rows with the partition columns; the data columns keep the declared order."""
+        return create_if_absent(self.spark, self.path, self.full_schema())
 
     def rows(self) -> DataFrame:
-        """All rows without the partition column."""
+        """All rows without the partition columns."""
         return self.read().select(*self.schema.fieldNames())
 
-    def with_partition(self, df: DataFrame) -> DataFrame:
-        return df.select(*self.schema.fieldNames()).withColumn(
-            self.partition_col, self.partition_expr.cast(self.partition_type))
-
-    def partitions(self) -> list:
-        """The partition values that hold rows."""
-        return [self._value(part) for part in self.snapshot().folders]
+    def with_partition(self, df: DataFrame, load: str | None = None) -> DataFrame:
+        rows = df.select(*self.schema.fieldNames()).withColumn(self.partition_col, self.partition_expr.cast(self.partition_type))
+        return rows.withColumn("load", F.lit(load or uuid.uuid4().hex[:12])) if self.by_load else rows
 
     def partitions_of(self, df: DataFrame) -> list:
         """Distinct partition values of ``df`` (one per calendar period, so a short list)."""
         return [r[0] for r in self.with_partition(df).select(self.partition_col).distinct().collect()]
 
-    def read_partitions(self, values: list) -> DataFrame:
-        """Rows of the listed partitions; no other folder is listed or read."""
-        folders = self.snapshot().folders
-        return self._rows_of([f for v in values for f in folders.get(self._folder(v), [])])
+    def loads(self) -> set[str]:
+        """The loads that have rows in the table; only folder names and file footers are read."""
+        return {r.load for r in self.read().select("load").distinct().collect()}
 
-    def _folder(self, value) -> str:
-        return f"{self.partition_col}={_partition_text(value)}"
-
-    def _value(self, folder: str):
-        """The partition value a ``<col>=<value>`` folder stands for (dates parsed)."""
-        text = folder.split("=", 1)[1]
-        if text == NULL_PARTITION:
-            return None
-        return dt.date.fromisoformat(text) if self.partition_type == "date" else text
-
-    def append(self, df: DataFrame, token: str | None = None) -> list | None:
-        """Add rows as new files and return the partition values they went to.
+    def read_partitions(self, values: list) -> DataFrame:
+        """Rows of the listed partitions; no other folder is read."""
+        part = F.col(self.partition_col)
+        known = part.isin([v for v in values if v is not None])
+        return self.read().where(known | part.isNull() if None in values else known)
 
-        A ``token`` (a stream's batch, a landed file) is published with its rows:
-        a write repeated under the same token adds nothing and returns None.
-        """
-        before = self.snapshot()
-        if token in before.tokens:
-            return None
-        new = self._write(df)
-        folders = {part: before.folders.get(part, []) + new.get(part, []) for part in {**before.folders, **new}}
-        self._publish(before, folders, before.tokens + [token] * (token is not None))
-        return [self._value(part) for part in new]
+    def append(self, df: DataFrame, load: str | None = None) -> None:
+        """Add rows; the same ``load`` again replaces what it added before. Needs a table kept ``by_load``."""
+        if not self.by_load:
+            raise ValueError("only tables kept by load can be added to; replace whole months instead")
+        self._write(self.with_partition(df, load), "dynamic")
 
     def overwrite(self, df: DataFrame) -> None:
-        """Replace the whole table, and forget its tokens."""
-        before = self.snapshot()
-        self._publish(before, self._write(df), [])
+        """Replace the whole table."""
+        self._write(self.with_partition(df), "static")
 
     def clear(self) -> None:
-        """Empty the table, and forget its tokens."""
-        self._publish(self.snapshot(), {}, [])
+        """Empty the table."""
+        self.overwrite(self.spark.createDataFrame([], self.schema))
 
-    def replace_partitions(self, new_rows: DataFrame, values: list, token: str | None = None) -> None:
+    def replace_partitions(self, new_rows: DataFrame, values: list) -> None:
         """Make the listed partitions hold exactly ``new_rows`` (other partitions untouched).
 
         Rows of ``new_rows`` outside the listed partitions are an error; listed
-        partitions that get no rows are removed. ``token`` is as in :meth:`append`.
+        partitions that get no rows are emptied.
         """
-        before = self.snapshot()
-        if token in before.tokens:
-            return
-        allowed = [_partition_text(v) for v in values]
-        text = F.coalesce(F.col(self.partition_col).cast("string"), F.lit(NULL_PARTITION))
-        guard = F.when(text.isin(allowed), F.lit(True)).otherwise(
-            F.raise_error(F.lit("row outside the partitions being replaced")))
-        new = self._write(self.with_partition(new_rows).where(guard))
-        replaced = {self._folder(v) for v in values}
-        kept = {part: some for part, some in before.folders.items() if part not in replaced}
-        self._publish(before, kept | new, before.tokens + [token] * (token is not None))
+        if self.by_load:
+            raise ValueError("a table kept by load can only be added to")
+        part = F.col(self.partition_col)
+        listed = F.lit(False)
+        for value in values:
+            listed = listed | part.eqNullSafe(F.lit(value).cast(self.partition_type))
+        guard = F.when(listed, F.lit(True)).otherwise(F.raise_error(F.lit("row outside the partitions being replaced")))
+        folders = [f"{self.path}/{self.partition_col}={NULL_PARTITION if v is None else v}" for v in values]
+        before = {folder: self.fs.children(folder) for folder in folders}
+        self._write(self.with_partition(new_rows).where(guard), "dynamic")
+        for folder, files in before.items():
+            # A partition that still has its old files got no rows, so Spark left it alone.
+            if files and self.fs.children(folder) == files:
+                self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(folder)
 
 
 def months_overlapping(start: str, end: str) -> list[dt.date]:

@@ -1,13 +1,10 @@
-"""Sinks: replace, append, create-if-absent, truncate-and-reload, views,
-partitioned and clustered layouts, and relational databases over JDBC."""
+"""Sinks: replace, truncate-and-reload, partitioned and clustered layouts, and relational databases over JDBC."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from meterline.operators.storage import FileSystem
-
 
 def write_replace(df: DataFrame, path: str) -> None:
     """Replace the Parquet table at ``path`` with ``df``.
@@ -17,30 +14,12 @@ def write_replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_append(df: DataFrame, path: str) -> None:
-    """Add ``df``'s rows as new files; a rerun adds them again by design."""
-    df.write.mode("append").parquet(path)
-
-
-def create_if_absent(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Create an empty typed Parquet table once; an existing table is left as it is."""
-    if not FileSystem(spark).exists(path):
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
-    return spark.read.schema(schema).parquet(path)
-
-
 def truncate_reload(spark: SparkSession, batch: DataFrame, path: str, schema: StructType) -> DataFrame:
     """Empty the staging table at ``path``, keep its schema, and refill it with ``batch``."""
     batch.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
-def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` under ``name`` for SQL without storing rows."""
-    df.createOrReplaceTempView(name)
-    return df
-
-
 def write_partitioned_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols: list[str]) -> None:
     """Write ``df`` partitioned by ``partition_col``, rows sorted by ``cluster_cols`` inside each file.
 

@@ -210,10 +210,10 @@ def report_checks(report: DataFrame) -> DataFrame:
 # --- stored tables ------------------------------------------------------------------
 
 
-def raw_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The raw append table, partitioned by pickup month (NULL-time rows in their own folder)."""
+def raw_table(spark: SparkSession, path: str, by_load: bool = True) -> PartitionedTable:
+    """The raw append table, partitioned by pickup month (NULL-time rows in their own folder) and by load."""
     return PartitionedTable(spark, path, struct(RAW_CONFORMED), "pickup_month",
-                            F.trunc(F.col("pickup_datetime"), "month"))
+                            F.trunc(F.col("pickup_datetime"), "month"), by_load=by_load)
 
 
 def staging_table(spark: SparkSession, path: str) -> PartitionedTable:

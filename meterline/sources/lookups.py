@@ -16,8 +16,3 @@ def read_seed(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """A seed CSV with a header, bound by position to declared types; malformed fields fail."""
     return (spark.read.schema(struct(ddl)).option("header", True).option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-
-
-def scan_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
-    """A named table or view of the session catalog."""
-    return spark.table(f"{database}.{name}" if database else name)

@@ -65,16 +65,16 @@ def stream_merge_ingest(spark: SparkSession, landing_folder: str, service: str,
                         checkpoint: str) -> DataFrame:
     """Fingerprint each landing as its own micro-batch and merge it insert-only into the target.
 
-    A batch's rows and its token appear together in the target, so a batch
-    replayed after a failure is neither lost in part nor inserted twice.
+    The micro-batch names the load, so one that is replayed after a failure replaces
+    what it left. Only the landing's own rows are shuffled; stored keys stay in their buckets.
     """
     target = ml.trip_target(spark, service, target_path)
+    with ml.loaded_keys(target) as known:
+        def merge_batch(batch: DataFrame, batch_id: int) -> None:
+            ml.merge_batch(ml.fingerprinted(batch, service), target, known, batch_token(spark, checkpoint, batch_id))
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        ml.merge_batch(ml.fingerprinted(batch, service), target, batch_token(spark, checkpoint, batch_id))
-
-    _run(landing_stream(spark, landing_folder, service, files_per_batch=1).writeStream
-         .foreachBatch(merge_batch).option("checkpointLocation", checkpoint))
+        _run(landing_stream(spark, landing_folder, service, files_per_batch=1).writeStream
+             .foreachBatch(merge_batch).option("checkpointLocation", checkpoint))
     return target.rows()
 
 
@@ -93,10 +93,8 @@ def stream_report_refresh(spark: SparkSession, landing_folders: dict[str, str],
     window_months = set(months_overlapping(start, end))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        written = store.raw.append(batch, batch_token(spark, checkpoint, batch_id))
-        if written is None:
-            written = store.raw.partitions_of(batch)
-        touched = sorted(m for m in written if m in window_months)
+        store.raw.append(batch, batch_token(spark, checkpoint, batch_id))
+        touched = sorted(m for m in store.raw.partitions_of(batch) if m in window_months)
         if not touched:
             return
         raw_rows = store.raw.read_partitions(touched).select(*struct(wr.RAW_CONFORMED).fieldNames())

@@ -65,12 +65,12 @@ def test_stream_ingest_appends_each_landing_once(spark, sf0001):
 
 
 def test_a_load_stopped_inside_a_landing_gets_every_repeat(spark, sf0001, monkeypatch):
-    # Every row of the landing comes twice, and the first attempt stops after its files are written.
+    # Every row of the landing comes twice, and the first attempt stops after its keys are stored.
     raw = tables.green(spark, sf0001).where(F.col("source_file").contains("2019-01"))
     raw = raw.unionByName(raw)
     path = tempfile.mkdtemp(prefix="half-", dir="/tmp") + "/t"
     with monkeypatch.context() as patched:
-        patched.setattr(PartitionedTable, "_publish", lambda *_: 1 / 0)
+        patched.setattr(PartitionedTable, "append", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             ml.load_one_by_one(spark, raw, "green", path)
     assert ml.load_one_by_one(spark, raw, "green", path).count() == ml.latest_landings(raw).count()
@@ -81,15 +81,15 @@ def test_a_resumed_backfill_equals_an_unbroken_one(spark, sf0001, monkeypatch):
     root = tempfile.mkdtemp(prefix="backfill-", dir="/tmp")
     whole = ml.backfill(raw, "yellow", "2019-02", "2019-05", ml.trip_target(spark, "yellow", f"{root}/whole", ml.LOAD_RUN))
     target = ml.trip_target(spark, "yellow", f"{root}/stopped", ml.LOAD_RUN)
-    publish = PartitionedTable._publish
+    append = PartitionedTable.append
 
-    def stops_in_april(self, before, folders, tokens):
-        if tokens and "2019-04" in tokens[-1]:
+    def stops_in_april(self, rows, load):
+        if "2019-04" in load:
             raise OSError("stopped for the test")
-        publish(self, before, folders, tokens)
+        append(self, rows, load)
 
     with monkeypatch.context() as patched:
-        patched.setattr(PartitionedTable, "_publish", stops_in_april)
+        patched.setattr(PartitionedTable, "append", stops_in_april)
         with pytest.raises(OSError):
             ml.backfill(raw, "yellow", "2019-02", "2019-05", target)
     for attempt in (2, 3):

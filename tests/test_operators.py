@@ -8,15 +8,16 @@ from meterline.operators import merges, quality as qc
 from meterline.operators.dedup import keep_first, keep_latest
 from meterline.operators.loads import (delete_insert_stored, evolve_append, high_water_append,
                                        insert_only_stored, replace_window_stored, upsert_stored)
-from meterline.operators.storage import FileSystem, PartitionedTable, months_overlapping
+from meterline.operators.known_keys import known_keys
+from meterline.operators.storage import PartitionedTable, months_overlapping
 
 T = dt.datetime
 
 
-def _table(spark, ddl="k string, ts timestamp_ntz, v int"):
+def _table(spark, ddl="k string, ts timestamp_ntz, v int", by_load=False):
     from pyspark.sql.types import StructType
     return PartitionedTable(spark, tempfile.mkdtemp(prefix="tbl-", dir="/tmp") + "/t", StructType.fromDDL(ddl),
-                            "month", F.trunc(F.col("ts"), "month"))
+                            "month", F.trunc(F.col("ts"), "month"), by_load=by_load)
 
 
 def _rows(df):
@@ -67,26 +68,20 @@ def test_window_replace_with_empty_batch_empties_the_window(spark):
     assert _rows(table.rows()) == [("b", T(2020, 1, 5), 1)]
 
 
-@pytest.mark.parametrize("stopped_at", ["write_text", "rename"])
-def test_a_writer_stopped_at_any_step_leaves_the_old_table(spark, monkeypatch, stopped_at):
+def test_a_write_that_fails_leaves_the_old_rows(spark):
     table = _table(spark)
     ddl = "k string, ts timestamp_ntz, v int"
     old = [("a", T(2020, 3, 5), 1), ("b", T(2020, 4, 5), 1)]
     table.overwrite(spark.createDataFrame(old, ddl))
     batch = spark.createDataFrame([("a", T(2020, 3, 5), 9), ("b", T(2020, 4, 5), 9)], ddl)
-
-    def stop(*_):
-        raise OSError("stopped for the test")
-
-    with monkeypatch.context() as patched:
-        patched.setattr(FileSystem, stopped_at, stop)
-        for change in (lambda: upsert_stored(table, batch, "k"), lambda: table.append(batch, "t"), lambda: table.overwrite(batch)):
-            with pytest.raises(OSError):
-                change()
-            assert _rows(table.rows()) == old
-    before = table.rows()
+    broken = batch.withColumn("v", F.when(F.col("k") == "b", F.raise_error(F.lit("stopped for the test"))).otherwise(F.col("v")).cast("int"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        table.replace_partitions(broken, [dt.date(2020, 3, 1), dt.date(2020, 4, 1)])
+    assert _rows(table.rows()) == old
+    with pytest.raises(Exception, match="outside the partitions"):
+        table.replace_partitions(batch, [dt.date(2020, 3, 1)])
+    assert _rows(table.rows()) == old
     upsert_stored(table, batch, "k")
-    assert _rows(before) == old
     assert _rows(table.rows()) == _rows(batch)
 
 
@@ -132,13 +127,15 @@ def test_delete_insert_by_day(spark):
 
 
 def test_high_water_append(spark):
-    table = _table(spark)
+    table = _table(spark, by_load=True)
     source = spark.createDataFrame([("a", T(2020, 1, 1), 1), ("b", T(2020, 2, 1), 1)], "k string, ts timestamp_ntz, v int")
-    high_water_append(table, source, "ts")
+    for _ in range(2):
+        high_water_append(table, source, "ts", "first")
     assert table.rows().count() == 2
     later = source.unionByName(spark.createDataFrame([("c", T(2020, 1, 15), 1), ("d", T(2020, 3, 1), 1)],
                                                      "k string, ts timestamp_ntz, v int"))
-    high_water_append(table, later, "ts")
+    for _ in range(2):
+        high_water_append(table, later, "ts", "second")
     assert sorted(r.k for r in table.rows().collect()) == ["a", "b", "d"]
 
 
@@ -206,16 +203,34 @@ def test_seed_and_file_sizes(spark, tmp_path):
     assert len(sizes) == 1 and sizes[0].row_count == 10 and sizes[0].file_size > 0
 
 
-def test_append_under_a_token_happens_once(spark):
-    table = _table(spark)
+def test_a_repeated_load_replaces_its_own_rows(spark):
+    table = _table(spark, by_load=True)
     rows = spark.createDataFrame([("a", T(2020, 1, 1), 1), ("b", None, 1)], "k string, ts timestamp_ntz, v int")
-    assert table.append(rows, "batch-1") == [dt.date(2020, 1, 1), None]
-    assert table.append(rows, "batch-1") is None
+    table.append(rows.limit(1), "load-1")  # a load that was stopped
+    table.append(rows, "load-1")
     assert table.rows().count() == 2
     assert [r.k for r in table.read_partitions([None]).collect()] == ["b"]
     table.append(rows)
     table.append(rows)
-    assert table.rows().count() == 6
+    assert table.rows().count() == 6 and len(table.loads()) == 3
+    table.clear()
+    assert table.rows().count() == 0
+
+
+def test_stored_keys_stay_in_their_buckets(spark, tmp_path):
+    batch = spark.createDataFrame([("a", 1), ("b", 1), ("b", 2), (None, 1)], "k string, v int")
+    for session in (1, 2):
+        with known_keys(spark, str(tmp_path / "keys"), "k", buckets=4) as known:
+            if session == 1:
+                known.add(batch.where("k = 'a'"), "one")
+            lacking = known.lacking(batch, "two")
+            plan = lacking._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+            scan = next(i for i, line in enumerate(plan.splitlines()) if "FileScan" in line)
+            assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+            assert not any("Exchange" in line for line in plan.splitlines()[scan - 4:scan])
+            assert _rows(lacking) == _rows(batch.where("k IS NULL OR k = 'b'"))
+            known.add(batch, "two")
+            assert lacking.count() == 3
 
 
 def test_hot_key_holding_a_third_of_the_rows(spark):
