@@ -261,16 +261,17 @@ def run_tables(spark: SparkSession, root: str) -> RunTables:
 
 
 def windowed_run(spark: SparkSession, landed: dict[str, DataFrame], payments_seed: DataFrame, start: str,
-                 end: str, store: RunTables, blocking: tuple[str, ...] = ()) -> DataFrame:
+                 end: str, store: RunTables, blocking: tuple[str, ...] = (), load: str | None = None) -> DataFrame:
     """One dated run over ``[start, end)``: append, stage, check, report, check, publish.
 
     Landings whose file month lies in start's through end's month are ingested;
     absent months simply contribute nothing.  Staging and report rows of the
     window are computed from everything the raw table holds, checked (results
     kept beside each table; checks named in ``blocking`` stop the run on
-    failure), and only then swapped into their tables.
+    failure), and only then swapped into their tables. A run repeated under the same
+    ``load`` replaces the raw rows that it appended before.
     """
-    store.raw.append(conform_landings(landed, start, end))
+    store.raw.append(conform_landings(landed, start, end), load)
     payments = payments_seed.select(F.col("payment_type").cast("int").alias("payment_type"),
                                     F.col("description").cast("string"))
     months = months_overlapping(start, end)
