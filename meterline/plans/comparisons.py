@@ -85,3 +85,36 @@ def fact_gaps(full: DataFrame, incremental: DataFrame) -> DataFrame:
 def incremental_fct_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """What the incrementally loaded fact lacks, to decide on a full refresh."""
     return fact_gaps(warehouse.fact_trips(spark, folder), increments.incremental_fct_replay(spark, folder))
+
+
+LANDING = ("source_file", "landed_at")
+
+
+def row_accounts(green_raw: DataFrame, yellow_raw: DataFrame) -> DataFrame:
+    """Where the rows of each landing went: dropped without a vendor, kept as a trip, a copy of
+    the kept row, or another trip that was lost to the same key.
+
+    A copy agrees with the kept row in dropoff time, dropoff location and distance. Among
+    rows that are equal throughout, one of the earliest landing counts as kept.
+    """
+    rows = ss.trips_unioned(ss.stg_green_trips(green_raw, keep=LANDING), ss.stg_yellow_trips(yellow_raw, keep=LANDING), keep=LANDING)
+    rows = rows.withColumn("payment_type", F.coalesce("payment_type", F.lit(0)))
+    trip = Window.partitionBy(*ss.TRIP_KEY).orderBy(*ss.winner_order(), "landed_at", "source_file")
+    told = F.struct("dropoff_datetime", "dropoff_location_id", "trip_distance")
+    judged = rows.select("service_type", *LANDING, "total_amount", F.row_number().over(trip).alias("place"),
+                         told.eqNullSafe(F.first(told).over(trip)).alias("same"))
+    kept, lost = F.col("place") == 1, (F.col("place") > 1) & ~F.col("same")
+    staged = judged.groupBy("service_type", *LANDING).agg(
+        F.count_if(kept).alias("kept_rows"), F.count_if((F.col("place") > 1) & F.col("same")).alias("copy_rows"),
+        F.count_if(lost).alias("lost_rows"), F.sum(F.when(lost, F.col("total_amount"))).alias("lost_amount"))
+    landed = reduce(DataFrame.unionByName, [
+        raw.groupBy(*LANDING).agg(F.count("*").alias("landed_rows"), F.count_if(F.col("VendorID").isNull()).alias("no_vendor_rows"))
+        .withColumn("service_type", F.lit(service)) for service, raw in (("Green", green_raw), ("Yellow", yellow_raw))])
+    counts = landed.join(staged, ["service_type", *LANDING], "left").fillna(0, ["kept_rows", "copy_rows", "lost_rows"])
+    return counts.select("service_type", *LANDING, "landed_rows", "no_vendor_rows", "kept_rows", "copy_rows", "lost_rows",
+                         F.coalesce("lost_amount", F.lit(0)).cast("decimal(38,3)").alias("lost_amount"))
+
+
+def trip_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every raw green and yellow row, per landing."""
+    return row_accounts(tables.green(spark, folder), tables.yellow(spark, folder))

@@ -7,7 +7,7 @@ aggregate, and broadcasts the size-checked lookups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.codes import vendor_name, whole_number
@@ -113,27 +113,31 @@ def trips_unioned(green_staged: DataFrame, yellow_staged: DataFrame, keep: tuple
     return g.select(*cols).unionByName(y.select(*cols))
 
 
-def dedup_trips(unioned: DataFrame, first_by: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
+def winner_order(first_by: tuple[str, ...] = ()) -> list[Column]:
+    """What decides which copy of a trip is kept; the first one wins."""
+    tie_breakers = [c for c in DEDUP_COLUMNS[:-1] if c not in TRIP_KEY + ["trip_id", "dropoff_datetime"]]
+    return [F.col(c).asc_nulls_last() for c in [*first_by, "dropoff_datetime", *tie_breakers]]
+
+
+def dedup_trips(unioned: DataFrame, first_by: tuple[str, ...] = (), keep: tuple[str, ...] = (),
+                within: tuple[str, ...] = ()) -> DataFrame:
     """One row per trip key (vendor, pickup second, pickup location, service), NULLs equal.
 
     The row that sorts first wins: by ``first_by`` columns if given, then the
     earliest dropoff (NULL last), then the remaining columns in output order,
     NULLs last.  A NULL payment code becomes 0.  ``keep`` carries extra
-    columns of the chosen row through.
+    columns of the chosen row through; ``within`` columns are part of the key.
     """
     keyed = unioned.select(
         *[c for c in DEDUP_COLUMNS[1:-2]],
         F.coalesce(F.col("payment_type"), F.lit(0)).alias("payment_type"),
-        *dict.fromkeys(list(first_by) + list(keep)),
+        *dict.fromkeys(list(first_by) + list(keep) + list(within)),
     )
-    tie_breakers = [c for c in DEDUP_COLUMNS[:-1] if c not in TRIP_KEY + ["trip_id", "dropoff_datetime"]]
-    order = ([F.col(c).asc_nulls_last() for c in first_by] + [F.col("dropoff_datetime").asc_nulls_last()]
-             + [F.col(c).asc_nulls_last() for c in tie_breakers])
-    return keep_one(keyed, TRIP_KEY, order)
+    return keep_one(keyed, TRIP_KEY + list(within), winner_order(first_by))
 
 
-def name_trips(trips: DataFrame, payments: DataFrame) -> DataFrame:
-    """Deduplicated trips with their trip_id and payment description, in output order.
+def name_trips(trips: DataFrame, payments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Deduplicated trips with their trip_id and payment description, in output order, then ``keep``.
 
     The id is hashed after the deduplication shuffle: only surviving rows pay
     for it, and it is never shuffled.
@@ -144,6 +148,7 @@ def name_trips(trips: DataFrame, payments: DataFrame) -> DataFrame:
     return named.select(
         *DEDUP_COLUMNS[:-1],
         F.coalesce(F.col("payment_type_description"), F.lit("Unknown")).alias("payment_type_description"),
+        *keep,
     )
 
 
