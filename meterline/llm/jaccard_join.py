@@ -324,16 +324,25 @@ def similarity_classes(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
 def one_of_each(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """One row of each class of near-equal texts, with all columns: that with the least ``doc_id``.
 
-    Classes are found by a key of each row, so ids may be missing or repeated: a row without an
-    id is kept if its class has no id at all, and different texts with one id are all kept.
-    Texts without words link with nothing and stay.
+    Classes are found by a key of each row's id and text, so ids may be missing or repeated: a
+    row without an id is kept if its class has no id at all, and different texts with one id
+    are all kept. Of rows that repeat both, one stays. Texts without words link with nothing
+    and stay, repeated or not.
     """
-    keyed = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-documents")
-    classes = similarity_classes(keyed.select(F.col("__row").alias("doc_id"), "text"), width, percent).select(
-        F.col("doc_id").alias("__row"), "component_id")
+    keyed = docs.withColumn("__row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    classes = stored(similarity_classes(keyed.select(F.col("__row").alias("doc_id"), "text"), width, percent), "classes")
+    ids = keyed.select("__row", "doc_id").distinct()
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
-    kept = keyed.select("__row", "doc_id").join(classes, "__row").groupBy("component_id").agg(first.alias("__row")).select("__row")
-    return keyed.join(bounded_broadcast(stored(kept, "kept-documents")), "__row", "left_semi").select(*docs.columns)
+    members = classes.select(F.col("doc_id").alias("__row"), "component_id").distinct()
+    kept = stored(ids.join(members, "__row").groupBy("component_id").agg(first.alias("__row")).select("__row"), "kept-documents")
+    repeated = classes.where("n_shingles > 0").groupBy(F.col("doc_id").alias("__row")).count().where("count > 1").select("__row")
+    repeated = stored(repeated, "repeated-documents")
+    rows = keyed.join(bounded_broadcast(kept), "__row", "left_semi")
+    if repeated.isEmpty():
+        return rows.select(*docs.columns)
+    small = bounded_broadcast(repeated)
+    once = rows.join(small, "__row", "left_semi").dropDuplicates(["__row"])
+    return rows.join(small, "__row", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

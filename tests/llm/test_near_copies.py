@@ -21,3 +21,13 @@ def test_training_data_keeps_one_of_two_texts_with_two_words_changed(spark):
     docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(changed))], "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
     assert jaccard_join.one_of_each(docs).count() == 2
+
+
+def test_full_tables_cost_time_but_no_links(spark, monkeypatch):
+    rows = [(i, " ".join(numbered(i % 7 * 1000 + i % 3, 120))) for i in range(60)] + [(100, " "), (100, " "), (101, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = sorted(map(tuple, jaccard_join.similarity_classes(docs).collect()))
+    assert {r[2] for r in found} == {*range(7), 100, 101}
+    monkeypatch.setattr(jaccard_join, "MARKS", 64)
+    assert sorted(map(tuple, jaccard_join.similarity_classes(docs).collect())) == found
+    assert sorted(r.doc_id for r in jaccard_join.one_of_each(docs).collect()) == [*range(7), 100, 100, 101]
