@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,11 +38,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/meterline-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(spark: SparkSession, df):
-    """``df`` computed once and stored in the shared checkpoint folder, lineage cut.
+def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored as Parquet in the shared folder, lineage cut.
 
     Used before a DataFrame is scanned several times (e.g. by a suite of
-    checks), so later scans read stored files instead of recomputing it.
+    checks): each later scan reads only the columns it needs.
     """
-    shared_root(spark)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(spark, "computed")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
