@@ -37,7 +37,7 @@ PERCENT = 85
 #: A twentieth of a set's shingles are keys beyond those needed for one common key.
 SPARE_KEYS = 20
 #: Shingles a task gathers before it counts in how many of its documents each occurs.
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 2_000_000
 #: Frequent shingles are those in at least one of so many documents; at most this many times the mean set size exist.
 FREQUENT_SHARE = 2_000
 #: Words are counted in so many cells. A task reports the cells in which it counted at least this many.
@@ -45,7 +45,7 @@ WORD_CELLS, LEAST_REPORTED = 1 << 20, 8
 #: Bits of the table that tells tasks which keys several sets may have; a full one only lets more keys pass.
 MARKS = 1 << 27
 #: Shingles searched together; larger neighbourhoods are split into pairs of blocks.
-SEARCH_SIZE = 2_000_000
+SEARCH_SIZE = 1_000_000
 #: Longest lists set aside in a search, as a share of the required overlap.
 LONG_LISTS = 0.05
 
@@ -273,13 +273,14 @@ def links(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.Record
     sets: dict[int, np.ndarray] = {}
     place, size = None, 0
     for batch in batches:
-        for *now, name, members in zip(*(batch.column(c).to_pylist() for c in ("centre", "i", "j", "set_id", "members"))):
+        # Members are by far the largest column: only those of new sets are copied out of the batch.
+        for *now, name, members in zip(*(batch.column(c).to_pylist() for c in ("centre", "i", "j", "set_id")), batch.column("members")):
             if now != place and size >= SEARCH_SIZE:
                 yield search(sets)
                 sets, size = {}, 0
             place = now
             if name not in sets:
-                sets[name] = np.frombuffer(members, np.uint64)
+                sets[name] = np.frombuffer(members.as_buffer(), np.uint64).copy()
                 size += len(sets[name])
     if sets:
         yield search(sets)
