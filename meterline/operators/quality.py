@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -131,7 +131,6 @@ def run_suite(df: DataFrame, checks: list[Check], labels: dict[str, str] | None
     relationship joins the parent's keys (size-checked broadcast) as a match
     flag.  Uniqueness checks add one grouped aggregate each.
     """
-    labels = labels or {}
     flagged = df
     row_exprs = {}
     for i, c in enumerate(checks):
@@ -153,9 +152,34 @@ def run_suite(df: DataFrame, checks: list[Check], labels: dict[str, str] | None
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
+    return _reported(result, checks, labels or {})
+
+
+def write_checked(df: DataFrame, path: str, checks: list[Check], labels: dict[str, str] | None = None
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Write ``df`` as a new Parquet table; returns it and one row per check as :func:`run_suite` does.
+
+    Spark counts the failures of row-level checks while it writes, so they need no scan of
+    their own. Uniqueness and relationship checks read their columns of the stored table.
+    """
+    spark = df.sparkSession
+    counted = [i for i, c in enumerate(checks) if c.kind in _ROW_KINDS]
+    seen = Observation()
+    # Counted in the writing tasks themselves: a shuffle after this point could count a repeated task twice.
+    df.observe(seen, F.count(F.lit(1)).alias("rows"), *(_row_failures(checks[i]).alias(f"f{i}") for i in counted)).write.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    found = spark.createDataFrame([(i, seen.get[f"f{i}"]) for i in counted], "__order int, failures bigint")
+    for i, c in enumerate(checks):
+        if i not in counted:
+            found = found.unionByName(_set_failures(table, c).select(F.lit(i).alias("__order"), "failures"))
+    return table, _reported(found, checks, labels or {})
+
+
+def _reported(failures: DataFrame, checks: list[Check], labels: dict[str, str]) -> DataFrame:
+    """The result rows of a suite from ``__order, failures``."""
     names = F.array(*[F.lit(c.check_name) for c in checks])
     columns = F.array(*[F.lit(c.column_name).cast("string") for c in checks])
-    return result.select(
+    return failures.select(
         *[F.lit(v).alias(k) for k, v in labels.items()],
         F.element_at(names, F.col("__order") + 1).alias("check_name"),
         F.element_at(columns, F.col("__order") + 1).alias("column_name"),

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import tables
+from meterline.operators.clustering import files_to_read, write_interleaved
 from meterline.operators.writes import write_partitioned_clustered, write_replace
 from meterline.plans import questions as qs
-from meterline.workspace import new_run_dir
+from meterline.plans import star_schema as ss
+from meterline.workspace import materialize, new_run_dir
 
 
 def external_table(spark: SparkSession, name: str, location: str, glob: str | None = None) -> DataFrame:
@@ -49,6 +51,13 @@ def trip_storage_layout_build(spark: SparkSession, folder: str) -> DataFrame:
     return build_layouts(spark, folder, new_run_dir(spark, "yellow-layouts")).partitioned
 
 
+def clustered_layout_reads(spark: SparkSession, folder: str, rows_per_file: int = 20_000) -> DataFrame:
+    """Store the yellow trips clustered by zone and vendor alike, and tell how many files a filter on either reads."""
+    trips = materialize(spark, ss.stg_yellow_trips(tables.yellow(spark, folder)))
+    clustered = write_interleaved(trips, f"{new_run_dir(spark, 'clustered')}/yellow_trips", ["pickup_location_id", "vendor_id"], rows_per_file)
+    return files_to_read(clustered, "pickup_location_id").unionByName(files_to_read(clustered, "vendor_id"))
+
+
 def vendors_on_partitioned(partitioned: DataFrame, first: str, last: str) -> DataFrame:
     """Distinct vendors dropped off in ``[first, last]``, read from the date-partitioned copy.
 

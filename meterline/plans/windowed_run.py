@@ -9,6 +9,7 @@ staged rows and on the report before either is published.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from meterline.operators.joins import BROADCAST_ROW_LIMIT, left_lookup
 from meterline.operators.loads import replace_window_stored
 from meterline.operators.storage import PartitionedTable, months_overlapping
 from meterline.schemas import RAW_CONFORMED, names, struct
-from meterline.workspace import materialize, new_run_dir
+from meterline.workspace import new_run_dir
 
 RAW_COLUMNS = names(RAW_CONFORMED)
 
@@ -120,6 +121,12 @@ def landed_trips(spark: SparkSession, folder: str, services: tuple[str, ...] = (
     return {s: reader[s](spark, folder) for s in services}
 
 
+def latest_copies(rows: DataFrame) -> DataFrame:
+    """The latest extraction of each trip, ties going to the smaller remaining columns."""
+    tie_breakers = [c for c in STAGING_COLUMNS if c not in STAGING_KEY + ["extracted_at", "payment_type_name"]]
+    return keep_latest(rows, STAGING_KEY, "extracted_at", tie_breakers)
+
+
 def staging_rows(raw: DataFrame, payments: DataFrame, start: str, end: str, payments_sized: bool = False
                  ) -> DataFrame:
     """Staged trips of ``[start, end)``: times and locations required, latest extraction
@@ -137,9 +144,7 @@ def staging_rows(raw: DataFrame, payments: DataFrame, start: str, end: str, paym
         "store_and_fwd_flag", "extra", "mta_tax", "tolls_amount", "improvement_surcharge",
         "congestion_surcharge", "extracted_at",
     )
-    tie_breakers = [c for c in STAGING_COLUMNS if c not in STAGING_KEY + ["extracted_at", "payment_type_name"]]
-    latest = keep_latest(rows, STAGING_KEY, "extracted_at", tie_breakers)
-    named = left_lookup(latest, payments, F.col("payment_type"), "payment_type",
+    named = left_lookup(latest_copies(rows), payments, F.col("payment_type"), "payment_type",
                         {"description": "payment_type_name"}, max_rows=None if payments_sized else BROADCAST_ROW_LIMIT)
     return named.select(*STAGING_COLUMNS)
 
@@ -182,29 +187,26 @@ def report_rows(staged: DataFrame, start: str, end: str, grain: str = "timestamp
     )
 
 
-def staging_checks(staged: DataFrame) -> DataFrame:
-    """The nine declared checks of the staging table."""
-    return qc.run_suite(staged, [
-        qc.Check("not_null", "pickup_datetime"),
-        qc.Check("not_null", "dropoff_datetime"),
-        qc.Check("not_null", "pu_location_id"),
-        qc.Check("not_null", "do_location_id"),
-        qc.Check("not_null", "fare_amount"),
-        qc.Check("not_null", "taxi_type"),
-        qc.Check("accepted_values", "taxi_type", values=["yellow", "green"]),
-        qc.Check("non_negative", "trip_distance"),
-        qc.Check("row_count_positive"),
-    ])
-
+#: The declared checks of the staging table.
+STAGING_CHECKS = [
+    qc.Check("not_null", "pickup_datetime"),
+    qc.Check("not_null", "dropoff_datetime"),
+    qc.Check("not_null", "pu_location_id"),
+    qc.Check("not_null", "do_location_id"),
+    qc.Check("not_null", "fare_amount"),
+    qc.Check("not_null", "taxi_type"),
+    qc.Check("accepted_values", "taxi_type", values=["yellow", "green"]),
+    qc.Check("non_negative", "trip_distance"),
+    qc.Check("row_count_positive"),
+]
 
-def report_checks(report: DataFrame) -> DataFrame:
-    """The four declared checks of the trips report."""
-    return qc.run_suite(report, [
-        qc.Check("not_null", "pickup_datetime"),
-        qc.Check("not_null", "taxi_type"),
-        qc.Check("positive", "trip_count"),
-        qc.Check("row_count_positive"),
-    ])
+#: The declared checks of the trips report.
+REPORT_CHECKS = [
+    qc.Check("not_null", "pickup_datetime"),
+    qc.Check("not_null", "taxi_type"),
+    qc.Check("positive", "trip_count"),
+    qc.Check("row_count_positive"),
+]
 
 
 # --- stored tables ------------------------------------------------------------------
@@ -277,19 +279,18 @@ def windowed_run(spark: SparkSession, landed: dict[str, DataFrame], payments_see
     months = months_overlapping(start, end)
     raw_rows = store.raw.read_partitions(months).select(*store.raw.schema.fieldNames())
     staged = staging_rows(raw_rows, payments, start, end)
-    run_dir = f"{store.staging.path}/_run-{start[:10]}-{end[:10]}"
-    staged.write.mode("overwrite").parquet(run_dir)
-    staged = spark.read.schema(struct(STAGING_DDL)).parquet(run_dir)
-    _require_pass(staging_checks(staged), "staging", f"{run_dir}-checks", blocking)
+    period = f"{start[:10]}-{end[:10]}"
+    run_dir = f"{store.staging.path}/_run-{uuid.uuid4().hex[:12]}"
+    staged, results = qc.write_checked(staged, run_dir, STAGING_CHECKS)
+    _require_pass(results, "staging", f"{store.staging.path}/_checks-{period}", blocking)
     replace_window_stored(store.staging, staged, "pickup_datetime", start, end)
     store.staging.fs.delete(run_dir)
 
     staged_rows = store.staging.read_partitions(months).select(*store.staging.schema.fieldNames())
     report = report_rows(staged_rows, start, end)
-    report_dir = f"{store.report.path}/_run-{start[:10]}-{end[:10]}"
-    report.write.mode("overwrite").parquet(report_dir)
-    report = spark.read.schema(struct(REPORT_DDL)).parquet(report_dir)
-    _require_pass(report_checks(report), "report", f"{report_dir}-checks", blocking)
+    report_dir = f"{store.report.path}/_run-{uuid.uuid4().hex[:12]}"
+    report, results = qc.write_checked(report, report_dir, REPORT_CHECKS)
+    _require_pass(results, "report", f"{store.report.path}/_checks-{period}", blocking)
     replace_window_stored(store.report, report, "pickup_datetime", start, end)
     store.report.fs.delete(report_dir)
     return store.report.rows()
@@ -374,18 +375,19 @@ def trip_quarantine_run(spark: SparkSession, folder: str) -> DataFrame:
         "failed_checks").write.parquet(f"{root}/quarantined_trips")
     staging = staging_table(spark, f"{root}/stg_trips")
     staging.overwrite(staging_rows(checked.where("failed_checks = ''"), tables.payments(spark, folder), *WINDOW))
-    _require_pass(staging_checks(staging.rows()), "staging", f"{root}/staging_checks")
+    _require_pass(qc.run_suite(staging.rows(), STAGING_CHECKS), "staging", f"{root}/staging_checks")
     return spark.read.parquet(f"{root}/quarantined_trips")
 
 
 def staging_trips_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The nine declared checks of the 2019-2020 staging table."""
-    return staging_checks(materialize(spark, staged_window(spark, folder)))
+    return qc.write_checked(staged_window(spark, folder), new_run_dir(spark, "staging-checked"), STAGING_CHECKS)[1]
 
 
 def trips_report_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The four declared checks of the March-June 2020 trips report."""
-    return report_checks(materialize(spark, report_rows(staged_window(spark, folder), "2020-03-01", "2020-07-01")))
+    report = report_rows(staged_window(spark, folder), "2020-03-01", "2020-07-01")
+    return qc.write_checked(report, new_run_dir(spark, "report-checked"), REPORT_CHECKS)[1]
 
 
 def duplicate_staging_keys(spark: SparkSession, folder: str) -> DataFrame:

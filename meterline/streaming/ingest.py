@@ -10,16 +10,18 @@ time of their first publication.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.joins import bounded_broadcast
-from meterline.operators.storage import FileSystem, months_overlapping
+from meterline.operators.storage import FileSystem, PartitionedTable, months_overlapping
 from meterline.plans import monthly_loads as ml
 from meterline.plans import windowed_run as wr
 from meterline.schemas import GREEN_CSV, YELLOW_CSV, struct
+from meterline.workspace import materialize
 
 LANDED_EXTRA = ", source_file string, landed_at timestamp_ntz"
 LANDED_LAYOUT = {"yellow": YELLOW_CSV + LANDED_EXTRA, "green": GREEN_CSV + LANDED_EXTRA}
@@ -78,14 +80,20 @@ def stream_merge_ingest(spark: SparkSession, landing_folder: str, service: str,
     return target.rows()
 
 
+def stored_rows(table: PartitionedTable, months: list[dt.date]) -> DataFrame:
+    """The data columns of the table's rows in these months."""
+    return table.read_partitions(months).select(*table.schema.fieldNames())
+
+
 def stream_report_refresh(spark: SparkSession, landing_folders: dict[str, str], payments: DataFrame,
                           store: wr.RunTables, checkpoint: str, start: str, end: str) -> DataFrame:
-    """On each landing, append it to the raw table and rebuild staging and report for the
-    months of ``[start, end)`` that its pickups touch, from everything landed so far.
+    """On each landing, append it to the raw table and bring staging and report of ``[start, end)`` up to date.
 
-    Only the touched month partitions are read and rewritten.  The raw append
-    is keyed by the micro-batch id, so a batch replayed after a failure does not
-    add its rows twice, and the month rebuilds are replacements.
+    The landed trips compete with the staged copies of the same trips, so earlier landings
+    are not read again. Of the report, only groups with the pickup time and taxi type of a
+    landed trip are computed anew; the others are carried over. A batch replayed after a
+    failure changes nothing: the raw append is keyed by the micro-batch, and a trip's latest
+    copy stays the latest.
     """
     # Sized once for the whole stream rather than once per landing.
     payments = bounded_broadcast(payments.select(F.col("payment_type").cast("int").alias("payment_type"),
@@ -97,11 +105,12 @@ def stream_report_refresh(spark: SparkSession, landing_folders: dict[str, str],
         touched = sorted(m for m in store.raw.partitions_of(batch) if m in window_months)
         if not touched:
             return
-        raw_rows = store.raw.read_partitions(touched).select(*struct(wr.RAW_CONFORMED).fieldNames())
-        staged = wr.staging_rows(raw_rows, payments, start, end, payments_sized=True)
-        store.staging.replace_partitions(staged, touched)
-        staged_rows = store.staging.read_partitions(touched).select(*struct(wr.STAGING_DDL).fieldNames())
-        store.report.replace_partitions(wr.report_rows(staged_rows, start, end), touched)
+        landed = materialize(spark, wr.staging_rows(batch, payments, start, end, payments_sized=True))
+        store.staging.replace_partitions(wr.latest_copies(stored_rows(store.staging, touched).unionByName(landed)), touched)
+        changed = landed.select("pickup_datetime", "taxi_type").distinct()
+        anew = stored_rows(store.staging, touched).join(changed, changed.columns, "left_semi")
+        same = stored_rows(store.report, touched).join(changed, changed.columns, "left_anti")
+        store.report.replace_partitions(same.unionByName(wr.report_rows(anew, start, end)), touched)
 
     conformed = None
     for service, folder in landing_folders.items():
