@@ -1,9 +1,11 @@
 """Finding benchmark passages in training documents by SimHash windows.
 
-Words are compared without case and punctuation, five at a time. Windows of a document
-that are as long as a benchmark item and share a shingle with it get a 64-bit SimHash.
-Of two fingerprints that differ in at most 31 bits, one of 32 blocks is equal, so joins
-on the blocks find every such pair; the similarity of the weighted shingle sets decides.
+Words are compared without case and punctuation, five at a time. A text can hold an item
+only if it has one of the item's leading shingles, the rarest ones that together outweigh
+what similar sets may differ in. Windows of such texts that are as long as the item get a
+64-bit SimHash. Of two fingerprints that differ in at most 31 bits, one of 32 blocks is
+equal, so joins on the blocks find every such pair among these texts and items; the
+similarity of the weighted shingle sets decides.
 Unrelated fingerprints differ in 32 bits on average, so similar ones are practically never
 further apart than that.
 All of it is DataFrame operations.
@@ -11,7 +13,7 @@ All of it is DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline import tables
@@ -65,6 +67,18 @@ def with_blocks(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.posexplode(F.array(*parts)).alias("block", "part"))
 
 
+def leading_shingles(in_items: DataFrame) -> DataFrame:
+    """``item_id, shingle``: of each item, the heaviest shingles that make up more than a fifth of its weight.
+
+    Sets of the least similarity share at least four fifths of the item's weight, so they
+    share one of these. Heavy shingles are those of few items.
+    """
+    item = Window.partitionBy("item_id")
+    before = F.sum("weight").over(item.orderBy(F.desc("weight"), "shingle").rowsBetween(Window.unboundedPreceding, -1))
+    allowed = (1 - LEAST_SIMILARITY + 1e-9) * F.sum("weight").over(item)
+    return in_items.select("item_id", "shingle", (F.coalesce(before, F.lit(0.0)) <= allowed).alias("leads")).where("leads").drop("leads")
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``text_key, item_id, similarity, start, n_words``: the most similar window of each text and item.
 
@@ -77,9 +91,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     weights = bounded_broadcast(stored(weights, "shingle-weights"))
 
     keyed = docs.where("text IS NOT NULL").select("text", F.xxhash64("text").alias("text_key"))
-    anchors = bounded_broadcast(placed.select("shingle", "place", F.col("n_words")).distinct())
-    found = shingled(keyed, "text_key").select("text_key", F.posexplode_outer("shingles").alias("at", "shingle")).join(anchors, "shingle")
-    windows = stored(found.select("text_key", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "n_words").distinct(),
+    in_items = stored(placed.select("item_id", "n_words", "shingle").distinct().join(weights, "shingle"), "item-shingles")
+    found = stored(shingled(keyed, "text_key").select("text_key", F.posexplode("shingles").alias("at", "shingle"))
+                   .join(weights.select("shingle"), "shingle"), "benchmark-shingles-in-texts")
+    pairs = stored(found.select("text_key", "shingle").distinct().join(bounded_broadcast(leading_shingles(in_items)), "shingle")
+                   .select("text_key", "item_id").distinct(), "texts-and-items")
+    anchors = bounded_broadcast(placed.select("shingle", "place", "n_words").distinct())
+    windows = stored(found.join(bounded_broadcast(pairs.select("text_key").distinct()), "text_key", "left_semi").join(anchors, "shingle")
+                     .select("text_key", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "n_words").distinct(),
                      "anchored-windows")
     texts = keyed.join(bounded_broadcast(windows.select("text_key").distinct()), "text_key", "left_semi").dropDuplicates(["text_key"])
     inside = shingled(texts, "text_key").drop("n_words").join(windows, "text_key")
@@ -87,13 +106,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     weight = F.coalesce("weight", F.log(1 + number)).alias("weight")
     in_windows = stored(inside.select(*WINDOW, F.explode(F.array_distinct(parts)).alias("shingle"))
                         .join(weights, "shingle", "left").select(*WINDOW, "shingle", weight), "window-shingles")
-    in_items = placed.select("item_id", "n_words", "shingle").distinct().join(weights, "shingle")
 
-    ours = with_blocks(fingerprints(in_windows, WINDOW))
+    ours = with_blocks(fingerprints(in_windows, WINDOW).join(bounded_broadcast(pairs), "text_key"))
     theirs = with_blocks(stored(fingerprints(in_items, ["item_id", "n_words"]), "item-fingerprints")).select(
         "item_id", "n_words", "block", "part", F.col("fingerprint").alias("item_fingerprint"), F.col("total").alias("item_total"))
     apart = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    near = ours.join(bounded_broadcast(theirs), ["n_words", "block", "part"]).where(apart <= RADIUS).select(
+    near = ours.join(bounded_broadcast(theirs), ["item_id", "n_words", "block", "part"]).where(apart <= RADIUS).select(
         *WINDOW, "item_id", "total", "item_total").distinct()
     shared = near.join(in_windows, WINDOW).join(in_items.select("item_id", "shingle"), ["item_id", "shingle"]).groupBy(
         *WINDOW, "item_id", "total", "item_total").agg(F.sum("weight").alias("shared"))

@@ -48,8 +48,8 @@ UNIT = ["text_key", "unit"]
 
 
 def term_list(text: Column) -> Column:
-    """Lower-case terms; dots and hyphens stay inside of them."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
+    """Lower-case terms; dots and hyphens stay inside of them, and an SPDX line with its licence is one term."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"spdx-license-identifier: ?[a-z0-9.-]+|[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
 
 
 def weighed(terms: DataFrame, keys: list[str], rarity: DataFrame, rarest: float) -> DataFrame:
@@ -63,7 +63,9 @@ def weighed(terms: DataFrame, keys: list[str], rarity: DataFrame, rarest: float)
 def templates() -> list[tuple[int, str, str]]:
     """``template, licence, text`` of all full texts, headers and notices."""
     files = [(path.name.removesuffix(".txt").removesuffix(".header"), path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
-    return [(n, *known) for n, known in enumerate([*NOTICES, *files])]
+    spdx = [(name, f"SPDX-License-Identifier: {name}{version}") for name in sorted({name for name, _ in [*NOTICES, *files]})
+            for version in (("", "-only", "-or-later") if "GPL" in name else ("",))]
+    return [(n, *known) for n, known in enumerate([*NOTICES, *files, *spdx])]
 
 
 def telling_terms(known: list[tuple[int, str, float]]) -> list[str]:

@@ -273,6 +273,13 @@ def test_full_licence_texts_and_headers_are_known(spark):
     assert found == {**{f"{name}/LICENSE": name for name in full}, "x/a.py": "Apache-2.0", "BSD-3-Clause/b.py": "BSD-3-Clause", "y/c.txt": None}
 
 
+def test_spdx_lines_are_known(spark):
+    names = ["Apache-2.0", "MIT", "GPL-2.0-only", "LGPL-3.0-or-later", "BSD-3-Clause"]
+    rows = [(f"{i}/a.c", f"// SPDX-License-Identifier: {name}\n\nint mit = {i};\n") for i, name in enumerate(names)] + [("x/b.c", "mit der Zeit")]
+    found = {r.path: r.licence for r in licences.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {"0/a.c": "Apache-2.0", "1/a.c": "MIT", "2/a.c": "GPL-2.0", "3/a.c": "LGPL-3.0", "4/a.c": "BSD-3-Clause", "x/b.c": None}
+
+
 def test_files_with_the_same_path_keep_their_own_licences(spark):
     rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/LICENSE", "Licensed under the Apache License, Version 2.0.")]
     found = licences.file_licences(spark.createDataFrame(rows, "id long, path string, text string")).collect()
