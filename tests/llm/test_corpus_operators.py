@@ -131,22 +131,65 @@ def test_pair_gains_keep_probabilities_summing_to_one():
     assert np.allclose((alone * 10 ** interpolation.gains(known, kept, deleted)).sum(axis=1), 1)
 
 
+def fitted(grams: np.ndarray, counts: np.ndarray) -> kneser_ney.Model:
+    """The model of counted 4-grams without joins, to compare with."""
+    order = np.argsort(grams)
+    keys, count = grams[order].astype(np.uint32), counts[order].astype(np.int64)
+    observed = [(keys, count)]
+    for k in range(kneser_ney.ORDER - 1, 0, -1):
+        keys, count = np.unique(keys & ((1 << (kneser_ney.SYMBOL_BITS * k)) - 1), return_counts=True)
+        observed.append((keys, count))
+    levels: list[kneser_ney.Level] = []
+    for k, (keys, count) in enumerate(reversed(observed), start=1):
+        off = np.array([0.0, *kneser_ney.discounts(*(int((count == c).sum()) for c in (1, 2, 3, 4)))])[np.minimum(count, 3)]
+        contexts, which = np.unique(keys >> kneser_ney.SYMBOL_BITS, return_inverse=True)
+        total = np.bincount(which, count, len(contexts))
+        weights = np.bincount(which, off, len(contexts)) / np.maximum(total, 1)
+        lower = kneser_ney.Model(tuple(levels)).chance(keys & ((1 << (kneser_ney.SYMBOL_BITS * (k - 1))) - 1), k - 1)
+        chance = (count - off) / total[which] + weights[which] * lower
+        levels.append(kneser_ney.Level(keys, chance, contexts, weights))
+    return kneser_ney.Model(tuple(levels))
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     batch = pa.RecordBatch.from_pydict({"text": ["the cat sat on the mat", "", None, "a cat's hat"]})
     found = pa.Table.from_batches(kneser_ney.count_batches([batch]))
-    model = kneser_ney.fitted(found["gram"].to_numpy(), found["n"].to_numpy())
-    for context in (0, 0x12345, int(found["gram"][3].as_py()) >> 6):
-        assert np.isclose(model.chance(np.arange(64, dtype=np.int32) + (context << 6)).sum(), 1)
+    model = fitted(found["gram"].to_numpy(), found["n"].to_numpy())
+    for context in (0, 0x12345, int(found["gram"][3].as_py()) >> kneser_ney.SYMBOL_BITS):
+        assert np.isclose(model.chance(np.arange(kneser_ney.SYMBOLS, dtype=np.uint32) + np.uint32(context << kneser_ney.SYMBOL_BITS)).sum(), 1)
 
 
 def test_joined_counts_give_the_same_model(spark):
     texts = spark.createDataFrame([(t,) for _, t, *_ in documents(12)[:-12]], "text string")
     counts = kneser_ney.gram_counts(texts).persist()
     rows = counts.toArrow()
-    keys = rows["gram"].to_numpy().astype(np.int32)
-    expected = kneser_ney.fitted(keys, rows["n"].to_numpy())
-    probes = np.concatenate((keys, np.arange(0, 1 << 24, 9973, dtype=np.int32)))
-    assert np.allclose(quality_model.interpolated(counts).chance(probes), expected.chance(probes))
+    keys = rows["gram"].to_numpy().astype(np.uint32)
+    expected = fitted(keys, rows["n"].to_numpy())
+    probes = np.concatenate((keys, np.arange(0, 1 << 32, 2553109, dtype=np.uint32)))
+    model, rare = kneser_ney.interpolated(counts)
+    assert rare.isEmpty() and np.allclose(model.chance(probes), expected.chance(probes))
+
+
+def test_rare_grams_score_as_if_they_were_at_hand(docs):
+    counts = kneser_ney.gram_counts(docs.where("doc_id % 2 = 0")).persist()
+    whole = quality_model.scored(docs, *kneser_ney.interpolated(counts)).collect()
+    model, rare = kneser_ney.interpolated(counts, least_share=1e-3)
+    assert 0 < len(model.levels[-1].keys) < counts.count() == len(model.levels[-1].keys) + rare.count()
+    parted = quality_model.scored(docs, model, rare).collect()
+
+    def found(rows):
+        return sorted((r.doc_id or -1, r.n_symbols, round(r.log10_perplexity, 6)) for r in rows)
+
+    assert found(parted) == found(whole) and len(whole) == docs.count()
+
+
+def test_letters_of_other_scripts_have_their_own_symbols(spark):
+    # Made-up Cyrillic words; the last bytes of their letters differ by 20.
+    known, other = "АВБ ", "".join(chr(ord(c) + 20) for c in "АВБ") + " "
+    texts = spark.createDataFrame([(1, known * 50, "xx"), (2, other * 50, "xx")], "doc_id long, text string, lang string")
+    model = kneser_ney.interpolated(kneser_ney.gram_counts(texts.where("doc_id = 1")))
+    found = {r.doc_id: r.log10_perplexity for r in quality_model.scored(texts, *model).collect()}
+    assert found[2] > found[1] + 0.5
 
 
 def test_quality_rules_count_repeats(spark):
