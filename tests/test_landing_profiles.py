@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from meterline import tables
 from meterline.plans import landing_sketches, schedule
 from meterline.plans import windowed_run as wr
 from meterline.plans.monthly_loads import FINGERPRINT_FIELDS
 from meterline.sources.csv_types import csv_types
+from meterline.sources.files import by_file
 
 
 def test_one_file_alone_suggests_another_type(spark, tmp_path):
@@ -52,3 +55,11 @@ def test_a_schedule_ends_with_the_report_of_one_run_and_resumes(spark, sf0001, t
     whole = wr.windowed_run(spark, wr.landed_trips(spark, sf0001), tables.payments(spark, sf0001), "2020-03-01", "2020-05-01",
                             wr.run_tables(spark, f"{root}/whole"))
     assert sorted(map(str, report.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_landed_rows_are_kept_in_a_folder_for_each_file(spark):
+    rows = [("a_2019-01.csv", 1), ("a_2019-01.csv", 1), ("a_2019-02.csv", 2), (None, 3)]
+    kept = by_file(spark.createDataFrame(rows, "source_file string, n int"))
+    assert sorted(kept.select("source_file", "n").collect(), key=str) == sorted(rows, key=str)
+    folders = kept.select("source_file", F.regexp_extract("_metadata.file_path", "([^/]*)/[^/]*$", 1)).distinct().collect()
+    assert len({folder for _, folder in folders}) == len(folders) == 3
