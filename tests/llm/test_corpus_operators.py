@@ -123,12 +123,24 @@ def test_scores_start_from_smoothed_counts(docs):
 
 def test_pair_gains_keep_probabilities_summing_to_one():
     rng = np.random.default_rng(1)
-    counts = rng.integers(0, 50, interpolation.CLASSES)
-    known = interpolation.Vocabulary(np.arange(len(counts), dtype=np.uint64), counts, np.arange(len(counts)), int(counts.sum()) + 90, len(counts) + 9)
-    kept, deleted = rng.integers(0, 9, (2, interpolation.CLASSES + 1, interpolation.CLASSES + 1)).astype(float)
-    alone = np.append(known.chance(counts), 0)
-    alone[-1] = 1 - alone.sum()
-    assert np.allclose((alone * 10 ** interpolation.gains(known, kept, deleted)).sum(axis=1), 1)
+    after = rng.integers(0, 9, (513, 513))
+    after[7] = 0
+    counts, contexts = after.sum(axis=0), after.sum(axis=1)
+    weights = rng.random(interpolation.BUCKETS)
+    for context, pairs in zip(contexts, after):
+        seen = interpolation.estimates(counts, np.full(len(counts), context), pairs, int(counts.sum()) + len(counts))
+        assert np.isclose((seen.chance * 10 ** interpolation.gains(seen, weights)).sum(), 1)
+
+
+def test_rare_words_are_likelier_after_the_words_they_follow(spark):
+    # Made-up words: 1,500 pairs in four texts each, and two held-out texts with one of the pairs.
+    pairs = [f"left{i} right{i}" for i in range(1500)]
+    held_out = [i for i in range(7000, 7100) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    rows = [(i, pairs[i % 1500]) for i in range(6000)] + list(zip(held_out, ["left3 right3", "right3 left3"]))
+    found = {r.doc_id: r for r in interpolation.text_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    as_known, reversed_pair = (found[i] for i in held_out)
+    assert len(found) == len(rows) and as_known.held_out and np.isclose(as_known.base_score, reversed_pair.base_score)
+    assert as_known.score > reversed_pair.score + 2
 
 
 def fitted(grams: np.ndarray, counts: np.ndarray) -> kneser_ney.Model:
