@@ -1,11 +1,15 @@
-"""What stored steps leave on disk."""
+"""What stored steps and tables leave on disk."""
 
 import glob
+import os
 import time
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from meterline.llm.storage import DROP_SHUFFLES, stored
+from meterline.operators.storage import PartitionedTable
+from meterline.schemas import struct
 
 
 def shuffle_files(spark) -> set[str]:
@@ -21,3 +25,11 @@ def test_a_stored_step_keeps_no_shuffle_files(spark):
         time.sleep(0.2)
     assert not shuffle_files(spark) - before
     assert kept.count() == 5000 and spark.conf.get(DROP_SHUFFLES) == setting
+
+
+def test_partitioned_tables_are_written_with_zstd(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "t"), struct("id long"), "part", F.col("id") % 2, "long")
+    table.overwrite(spark.range(100))
+    files = glob.glob(os.path.join(table.path, "part=*", "*.parquet"))
+    assert files and all(pq.ParquetFile(f).metadata.row_group(0).column(0).compression == "ZSTD" for f in files)
+    assert table.rows().count() == 100
