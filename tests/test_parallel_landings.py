@@ -36,3 +36,13 @@ def test_a_merged_landing_is_written_by_several_tasks(spark, sf0001, small_tasks
     assert ingest.stream_merge_ingest(spark, landing, "yellow", f"{root}/t", f"{root}/cp").count() == n
     assert len(glob.glob(f"{root}/t_staging/*.parquet")) > 1
     assert len(glob.glob(f"{root}/t/file_month=2019-02-01/load=*/*.parquet")) > 1
+
+
+def test_a_refreshed_month_is_written_by_several_tasks(spark, sf0001, small_tasks):
+    landing, n = _landed_file(spark, sf0001, "green")
+    store = wr.run_tables(spark, tempfile.mkdtemp(prefix="refresh-", dir="/tmp"))
+    checkpoint = tempfile.mkdtemp(prefix="refresh-checkpoint-", dir="/tmp")
+    ingest.stream_report_refresh(spark, {"green": landing}, tables.payments(spark, sf0001), store, checkpoint, *wr.WINDOW)
+    assert store.raw.rows().count() == n
+    for table in (store.raw, store.staging, store.report):
+        assert len(glob.glob(f"{table.path}/pickup_month=2019-02-01/**/*.parquet", recursive=True)) > 1
